@@ -41,6 +41,11 @@ class Pipeline:
         self._segmented = segmented_table
         self.regional = regional
 
+    @property
+    def extract_is_stored(self) -> bool:
+        """Whether the extract comes from a written table rather than the registry."""
+        return self._extract is not None
+
     @cached_property
     def extract(self) -> DataFrame:
         if self._extract is not None:

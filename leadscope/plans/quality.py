@@ -8,7 +8,7 @@ from leadscope.operators import quality as ops
 from leadscope.params import DEFAULT_PARAMS, Params
 from leadscope.plans.market import TAM_CTES
 from leadscope.plans.pipeline import Pipeline
-from leadscope.plans.stages import FINDINGS
+from leadscope.plans.stages import FINDINGS, from_stored_segmented
 from leadscope.session import output_root
 from leadscope.sources.marts import read_table, write_table
 
@@ -34,8 +34,9 @@ def check_duplicate_keys(spark: SparkSession, source_dir: str, params: Params =
 
 def validate_outputs(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Write the findings of a run (volumes, segment mix, lead bounds, duplicates, verdict)."""
-    pipe = Pipeline(spark, source_dir, params)
-    path = f"{output_root(spark, source_dir, 'validate_outputs')}/{FINDINGS}"
+    out = output_root(spark, source_dir, "validate_outputs")
+    pipe = from_stored_segmented(Pipeline(spark, source_dir, params), out)
+    path = f"{out}/{FINDINGS}"
     report = ops.validation_report(pipe.segmented, pipe.leads, pipe.registry.expected_ranges, params)
     write_table(report, path)
     return read_table(spark, path)

@@ -36,6 +36,29 @@ def run_extract(pipe: Pipeline, out: str) -> DataFrame:
     return _write_and_read(pipe.extract, f"{out}/{EXTRACT}")
 
 
+def from_stored_extract(pipe: Pipeline, out: str) -> Pipeline:
+    """Write the extract once and return a pipeline whose later stages read it.
+
+    Jobs that use the extract along several paths (marts, census, checks)
+    then scan the registry once instead of once per path.
+    """
+    extract = run_extract(pipe, out)
+    return Pipeline(
+        pipe.spark, pipe.registry.source_dir, pipe.params, extract_table=extract,
+        regional=pipe.regional,
+    )
+
+
+def from_stored_segmented(pipe: Pipeline, out: str) -> Pipeline:
+    """Write the extract and the gold table once; later stages read the gold table."""
+    pipe = from_stored_extract(pipe, out)
+    seg = _write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
+    return Pipeline(
+        pipe.spark, pipe.registry.source_dir, pipe.params, extract_table=pipe.extract,
+        segmented_table=seg, regional=pipe.regional,
+    )
+
+
 def run_census(pipe: Pipeline, out: str) -> DataFrame:
     """Census of the uncleaned extract and its cleaned copy (relevant-sector table)."""
     census = _write_and_read(pipe.census, f"{out}/{CENSUS}")
@@ -45,6 +68,8 @@ def run_census(pipe: Pipeline, out: str) -> DataFrame:
 
 def run_segmented(pipe: Pipeline, out: str, with_census: bool = True) -> DataFrame:
     """Gold table plus its reports: cleaning counts and active rows per segment."""
+    if not pipe.extract_is_stored:
+        pipe = from_stored_extract(pipe, out)
     seg = _write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
     write_table(clean.cleaning_row_counts(pipe.extract, pipe.params), f"{out}/{CLEANING_COUNTS}")
     write_table(segment.segment_summary(seg), f"{out}/{ACTIVE_SUMMARY}")
@@ -57,6 +82,8 @@ def run_score_and_publish(
     pipe: Pipeline, out: str, relevant_sectors: DataFrame | None = None, csv_exports: bool = True
 ) -> DataFrame:
     """Score once, then publish the four marts from the stored scored rows."""
+    if not pipe.extract_is_stored:
+        pipe = from_stored_extract(pipe, out)
     scored = _write_and_read(pipe.scored, f"{out}/{SCORED}")
     p = pipe.params
     sectors = relevant_sectors if relevant_sectors is not None else pipe.relevant_sectors
