@@ -110,13 +110,11 @@ def join_partner_counts(sites: DataFrame, counts: DataFrame) -> DataFrame:
 def join_sites_companies(sites: DataFrame, companies: DataFrame) -> DataFrame:
     """Sites with their company attributes; sites without a company disappear.
 
-    Companies equal in root are copies, so one row per root is kept before the
-    join; sites are de-duplicated by their id.
+    Companies equal in root are copies and sites equal in id are copies, so
+    whole-row ``distinct`` (a hash aggregate) keeps one row per key.
     """
-    comp = companies.select("cnpj_basico", *schemas.COMPANY_ATTRIBUTES).dropDuplicates(
-        ["cnpj_basico"]
-    )
-    return sites.dropDuplicates(["cnpj"]).join(comp, "cnpj_basico", "inner")
+    comp = companies.select("cnpj_basico", *schemas.COMPANY_ATTRIBUTES).distinct()
+    return sites.distinct().join(comp, "cnpj_basico", "inner")
 
 
 def lookup_municipality(sites: DataFrame, dim: DataFrame, p: Params) -> DataFrame:
@@ -155,9 +153,9 @@ def extract_companies(
     else:
         sel = sel.withColumn("municipio_nome", F.lit(None).cast("string"))
     comp = exclude_legal_forms(scan_companies(companies), p)
-    # Copies of a site or of a company give copies of the joined row; keep one.
-    # The key includes the root so the de-duplication reuses the join's layout.
-    joined = sel.join(comp, "cnpj_basico", "inner").dropDuplicates(["cnpj_basico", "cnpj"])
+    # Copies of a site or of a company give copies of the joined row; a
+    # whole-row distinct (hash aggregate, combined map-side) keeps one.
+    joined = sel.join(comp, "cnpj_basico", "inner").distinct()
     out = join_partner_counts(joined, partner_counts(partners))
     return out.select(*schemas.EXTRACT_COLUMNS)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadscope.session import cut_lineage
+
 _PID = "_range_partition"
 
 
@@ -32,10 +34,8 @@ def global_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
     )
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -2,7 +2,9 @@
 
 Roots and partner identities form a bipartite graph. Labels propagate by the
 minimum in alternating aggregations (identity <- its roots, root <- its
-identities) until no label changes. No pair of roots is ever emitted: a
+identities), and each round also jumps every label to its label's label
+(pointer jumping), which shortens long chains; rounds repeat until no label
+changes. No pair of roots is ever emitted: a
 partner shared by a million companies is one group key whose minimum is
 combined map-side. The label table is checkpointed every round to keep the
 lineage short.
@@ -10,9 +12,15 @@ lineage short.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadscope.session import cut_lineage
+
+log = logging.getLogger(__name__)
+
 # Masked id of a partner with no personal id: it identifies nobody.
 NO_ID = "***000000**"
 
@@ -37,10 +45,10 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
     labels = (
         partners.select("cnpj_basico").distinct()
         .withColumn("grupo", F.col("cnpj_basico"))
-        .checkpoint(eager=True)
     )
+    labels = cut_lineage(labels)
     ident = ["_pid_doc", "_pid_name"]
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         ident_label = (
             links.join(labels, "cnpj_basico")
             .groupBy(*ident)
@@ -51,16 +59,25 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
             .groupBy("cnpj_basico")
             .agg(F.min("_ilabel").alias("_cand"))
         )
-        updated = (
-            labels.join(candidate, "cnpj_basico", "left")
-            .select(
+        stepped = cut_lineage(
+            labels.join(candidate, "cnpj_basico", "left").select(
                 "cnpj_basico",
                 F.least(F.col("grupo"), F.coalesce(F.col("_cand"), F.col("grupo"))).alias("grupo"),
-                (F.col("_cand") < F.col("grupo")).alias("_moved"),
+                F.col("grupo").alias("_old"),
+            )
+        )
+        # Pointer jumping: a root takes the label of its label, if smaller.
+        parent = stepped.select(F.col("cnpj_basico").alias("_p"), F.col("grupo").alias("_pg"))
+        updated = cut_lineage(
+            stepped.join(parent, stepped["grupo"] == parent["_p"], "left").select(
+                "cnpj_basico",
+                F.least(F.col("grupo"), F.coalesce(F.col("_pg"), F.col("grupo"))).alias("grupo"),
+                (F.least(F.col("grupo"), F.coalesce(F.col("_pg"), F.col("grupo"))) < F.col("_old"))
+                .alias("_moved"),
             )
-            .checkpoint(eager=True)
         )
         moved = updated.filter(F.col("_moved")).limit(1).count()
+        log.info("partner groups: round %d, labels still moving: %s", round_no, bool(moved))
         labels = updated.drop("_moved")
         if moved == 0:
             break

@@ -18,13 +18,17 @@ from leadscope.sources.registry import Registry
 
 
 def _distinct_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sites with exact copies removed (rows equal in cnpj are copies)."""
-    return Registry(spark, source_dir).sites.dropDuplicates(["cnpj"])
+    """Sites with exact copies removed.
+
+    Rows equal in cnpj are copies, so a whole-row ``distinct`` (a hash
+    aggregate) removes exactly the repeats.
+    """
+    return Registry(spark, source_dir).sites.distinct()
 
 
 def _distinct_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Companies with exact copies removed (rows equal in root are copies)."""
-    return Registry(spark, source_dir).companies.dropDuplicates(["cnpj_basico"])
+    return Registry(spark, source_dir).companies.distinct()
 
 
 def _sites_with_companies(spark: SparkSession, source_dir: str) -> DataFrame:

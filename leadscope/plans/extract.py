@@ -54,7 +54,7 @@ def selected_companies_and_partners(
     """Companies (one row per root) and distinct partner rows of the selected roots."""
     r = src.Registry(spark, source_dir)
     roots = distinct_roots(spark, source_dir, params)
-    companies = ops.semi_join_selected_roots(r.companies, roots).dropDuplicates(["cnpj_basico"])
+    companies = ops.semi_join_selected_roots(r.companies, roots).distinct()
     partners = ops.semi_join_selected_roots(r.partners, roots).distinct()
     return companies, partners
 
@@ -80,7 +80,7 @@ def join_partner_counts(spark: SparkSession, source_dir: str, params: Params = D
     sites = (
         ops.filter_region_head_offices(r.sites, r.municipalities, params)
         .select("cnpj", "cnpj_basico")
-        .dropDuplicates(["cnpj"])
+        .distinct()
     )
     return ops.join_partner_counts(sites, ops.partner_counts(r.partners)).select(
         "cnpj", "cnpj_basico", "qtd_socios"
@@ -89,7 +89,7 @@ def join_partner_counts(spark: SparkSession, source_dir: str, params: Params = D
 
 def lookup_municipality(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     r = src.Registry(spark, source_dir)
-    sites = r.sites.select("cnpj", "municipio").dropDuplicates(["cnpj"])
+    sites = r.sites.select("cnpj", "municipio").distinct()
     return ops.lookup_municipality(sites, r.municipalities, params).select(
         "cnpj", "municipio", "municipio_nome"
     )

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/leadscope/{tag}-{digest}/{job}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the shared checkpoint folder, computed once.
+
+    The rows are persisted first, so writing the checkpoint reads them back
+    from the cache instead of recomputing the plan; the cache is then freed.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only for a side proven to hold at most ``max_rows`` rows.
 
