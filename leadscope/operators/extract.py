@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadscope import schemas
 from leadscope.functions.codes import normalize_municipality_code, strip_blanks
 from leadscope.params import Params
-from leadscope.session import broadcast_if_small
+from leadscope.session import broadcast_if_small, has_at_most
 from leadscope.sources.registry import scan_companies, scan_sites
 
 UNKNOWN_MUNICIPALITY = "OUTROS"
@@ -143,6 +143,12 @@ def extract_companies(
 
     With ``dim=None`` there is no regional filter (every active head office of
     the country) and ``municipio_nome`` is null.
+
+    For a regional run whose selected roots are proven few (at most
+    ``p.broadcast_row_limit``), companies and partners are first restricted to
+    those roots by a broadcast semi-join, a map-side filter that keeps the
+    rest of the registry out of every shuffle. Larger selections skip it: the
+    joins on the root restrict them anyway.
     """
     sel = head_offices(scan_sites(sites), p).drop("matriz_filial")
     if dim is not None:
@@ -153,6 +159,11 @@ def extract_companies(
     else:
         sel = sel.withColumn("municipio_nome", F.lit(None).cast("string"))
     comp = exclude_legal_forms(scan_companies(companies), p)
+    if dim is not None:
+        roots = distinct_roots(sel)
+        if has_at_most(roots, p.broadcast_row_limit):
+            comp = semi_join_selected_roots(comp, F.broadcast(roots))
+            partners = semi_join_selected_roots(partners, F.broadcast(roots))
     # Copies of a site or of a company give copies of the joined row; a
     # whole-row distinct (hash aggregate, combined map-side) keeps one.
     joined = sel.join(comp, "cnpj_basico", "inner").distinct()

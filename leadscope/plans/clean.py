@@ -17,26 +17,33 @@ from leadscope.session import output_root
 from leadscope.sources.registry import Registry
 
 
-def _distinct_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sites with exact copies removed.
+def _distinct_sites(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The listed site columns (the id among them) with exact copies removed.
 
-    Rows equal in cnpj are copies, so a whole-row ``distinct`` (a hash
-    aggregate) removes exactly the repeats.
+    Rows equal in cnpj are copies, so ``distinct`` over a projection that keeps
+    the id removes exactly the repeats; projecting first keeps the scan and
+    the shuffle to the columns the job needs.
     """
-    return Registry(spark, source_dir).sites.distinct()
+    cols = ("cnpj", *[c for c in columns if c != "cnpj"])
+    return Registry(spark, source_dir).sites.select(*cols).distinct()
 
 
-def _distinct_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Companies with exact copies removed (rows equal in root are copies)."""
-    return Registry(spark, source_dir).companies.distinct()
+def _distinct_companies(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The listed company columns (the root among them) with exact copies removed."""
+    cols = ("cnpj_basico", *[c for c in columns if c != "cnpj_basico"])
+    return Registry(spark, source_dir).companies.select(*cols).distinct()
 
 
-def _sites_with_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct site with its company attributes (left join on the root)."""
-    comp = _distinct_companies(spark, source_dir).select(
-        "cnpj_basico", "natureza_juridica", "capital_social", "porte_empresa"
+SEGMENT_INPUTS = ("cnpj_basico", "situacao_cadastral")
+
+
+def _sites_with_companies(spark: SparkSession, source_dir: str, *site_columns: str) -> DataFrame:
+    """Distinct sites (the listed columns) with their company's segment inputs."""
+    comp = _distinct_companies(
+        spark, source_dir, "natureza_juridica", "capital_social", "porte_empresa"
     )
-    return _distinct_sites(spark, source_dir).join(comp, "cnpj_basico", "left")
+    sites = _distinct_sites(spark, source_dir, *SEGMENT_INPUTS, *site_columns)
+    return sites.join(comp, "cnpj_basico", "left")
 
 
 def normalize_tax_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,13 +53,13 @@ def normalize_tax_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compose_tax_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "cnpj_basico", "cnpj_ordem", "cnpj_dv").select(
         "cnpj", codes.compose_tax_id("cnpj_basico", "cnpj_ordem", "cnpj_dv").alias("cnpj_completo")
     )
 
 
 def parse_opening_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "data_inicio_atividades").select(
         "cnpj",
         "data_inicio_atividades",
         codes.parse_opening_date("data_inicio_atividades").alias("data_inicio_atividade"),
@@ -61,7 +68,7 @@ def parse_opening_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def years_in_operation(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     d = codes.parse_opening_date("data_inicio_atividades")
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "data_inicio_atividades").select(
         "cnpj",
         d.alias("data_inicio_atividade"),
         codes.years_in_operation(d, params.as_of).alias("anos_operacao"),
@@ -69,7 +76,7 @@ def years_in_operation(spark: SparkSession, source_dir: str, params: Params = DE
 
 
 def parse_capital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_companies(spark, source_dir).select(
+    return _distinct_companies(spark, source_dir, "capital_social").select(
         "cnpj_basico",
         F.col("capital_social").alias("capital_social_texto"),
         codes.parse_capital("capital_social").alias("capital_social"),
@@ -77,7 +84,7 @@ def parse_capital(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_companies(spark, source_dir).select(
+    return _distinct_companies(spark, source_dir, "natureza_juridica", "porte_empresa").select(
         "cnpj_basico",
         codes.normalize_code("natureza_juridica").alias("natureza_juridica"),
         codes.normalize_code("porte_empresa").alias("porte_empresa"),
@@ -85,7 +92,7 @@ def normalize_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_phone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "ddd1", "telefone1").select(
         "cnpj",
         codes.normalize_phone("ddd1").alias("ddd1"),
         codes.normalize_phone("telefone1").alias("telefone1"),
@@ -124,14 +131,14 @@ def filter_active(spark: SparkSession, source_dir: str, params: Params = DEFAULT
 
 
 def lookup_cnae_section(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "cnae_fiscal").select(
         "cnpj", "cnae_fiscal", sectors.cnae_section("cnae_fiscal").alias("secao_cnae")
     )
 
 
 def lookup_interest_sector(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     sec = sectors.cnae_section("cnae_fiscal")
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "cnae_fiscal").select(
         "cnpj",
         sec.alias("secao_cnae"),
         sectors.interest_sector(sec, params.interest_sections).alias("setor_nome"),
@@ -139,7 +146,7 @@ def lookup_interest_sector(spark: SparkSession, source_dir: str, params: Params
 
 
 def lookup_census_sector(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _distinct_sites(spark, source_dir).select(
+    return _distinct_sites(spark, source_dir, "cnae_fiscal").select(
         "cnpj", "cnae_fiscal", sectors.census_sector("cnae_fiscal").alias("secao_nome")
     )
 

@@ -84,7 +84,7 @@ def national_tam_by_state(spark: SparkSession, source_dir: str, params: Params =
     out = output_root(spark, source_dir, "national_tam_by_state")
     pipe = Pipeline(spark, source_dir, params, regional=False)
     path = f"{out}/{NATIONAL_SEGMENTED}"
-    write_table(pipe.segmented, path, partition_by=["uf"])
+    write_table(pipe.segmented, path, partition_by=["uf"], cluster_by=["cnpj_basico"])
     gold = read_table(spark, path)
     scored = Pipeline(spark, source_dir, params, segmented_table=gold).scored
     coded = scored.withColumn("municipio", normalize_municipality_code("municipio"))

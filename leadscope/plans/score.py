@@ -20,7 +20,7 @@ from leadscope.sources.registry import Registry
 
 def scored_sites(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Every distinct active site of the registry scored from its own raw columns."""
-    base = _sites_with_companies(spark, source_dir)
+    base = _sites_with_companies(spark, source_dir, "data_inicio_atividades", "cnae_fiscal")
     counts = extract_ops.partner_counts(Registry(spark, source_dir).partners)
     seg = seg_ops.segment_raw(extract_ops.join_partner_counts(base, counts), params)
     active = seg_ops.filter_active(seg)

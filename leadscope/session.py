@@ -55,11 +55,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (stops counting past the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only for a side proven to hold at most ``max_rows`` rows.
 
     The count runs on the (small, dimension-like) side alone. Beyond the limit
     the side is returned unhinted and the planner shuffles both sides instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -15,8 +15,21 @@ MART_TABLES = (
 AGGREGATE_TABLES = ("tam_por_municipio", "setores_ranking")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` whole (a failed write is replaced by the next)."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> None:
+    """Replace the Parquet table at ``path`` whole (a failed write is replaced by the next).
+
+    With ``partition_by`` the rows are first range-partitioned on the
+    partition columns plus ``cluster_by`` (sampled bounds keep tasks even when
+    one state holds a large share), so each task writes into few partition
+    folders instead of every task into every folder.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
