@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadscope.functions.codes import normalize_municipality_code
 from leadscope.operators import market as ops

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadscope.functions import codes, rules, sectors
 from leadscope.operators import extract as extract_ops
