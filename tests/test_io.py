@@ -65,3 +65,12 @@ def test_marts_are_replaced_whole(spark, scratch):
     write_table(by_state, os.path.join(scratch, "t"), partition_by=["uf"])
     assert {"uf=SP", "uf=RJ"} <= set(os.listdir(os.path.join(scratch, "t")))
     assert read_table(spark, os.path.join(scratch, "t")).filter("uf = 'SP'").count() == 2
+
+
+def test_missing_dimension_fails(spark, scratch):
+    import pytest
+
+    from leadscope.sources.registry import MissingTableError, Registry, load_municipalities
+
+    with pytest.raises(MissingTableError):
+        load_municipalities(Registry(spark, scratch))
