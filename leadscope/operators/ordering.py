@@ -9,6 +9,7 @@ offsets on the small count table, and a row number inside each range.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +35,13 @@ def global_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input in a job of its own; the input is
+    # persisted so that sampling and shuffling compute it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = cut_lineage(
-        df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+        source.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
     )
+    source.unpersist()
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

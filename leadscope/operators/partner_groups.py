@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,23 +60,24 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
             .groupBy("cnpj_basico")
             .agg(F.min("_ilabel").alias("_cand"))
         )
-        stepped = cut_lineage(
-            labels.join(candidate, "cnpj_basico", "left").select(
+        stepped = (
+            labels.join(candidate, "cnpj_basico", "left")
+            .select(
                 "cnpj_basico",
                 F.least(F.col("grupo"), F.coalesce(F.col("_cand"), F.col("grupo"))).alias("grupo"),
                 F.col("grupo").alias("_old"),
             )
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         # Pointer jumping: a root takes the label of its label, if smaller.
         parent = stepped.select(F.col("cnpj_basico").alias("_p"), F.col("grupo").alias("_pg"))
+        jumped = F.least(F.col("grupo"), F.coalesce(F.col("_pg"), F.col("grupo")))
         updated = cut_lineage(
             stepped.join(parent, stepped["grupo"] == parent["_p"], "left").select(
-                "cnpj_basico",
-                F.least(F.col("grupo"), F.coalesce(F.col("_pg"), F.col("grupo"))).alias("grupo"),
-                (F.least(F.col("grupo"), F.coalesce(F.col("_pg"), F.col("grupo"))) < F.col("_old"))
-                .alias("_moved"),
+                "cnpj_basico", jumped.alias("grupo"), (jumped < F.col("_old")).alias("_moved")
             )
         )
+        stepped.unpersist()
         moved = updated.filter(F.col("_moved")).limit(1).count()
         log.info("partner groups: round %d, labels still moving: %s", round_no, bool(moved))
         labels = updated.drop("_moved")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,18 @@ def write_table(
     one state holds a large share), so each task writes into few partition
     folders instead of every task into every folder.
     """
+    source = None
     if partition_by:
-        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
+        # Range partitioning samples its input first; persist so the input is
+        # computed once for the sample and the write.
+        source = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = source.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if source is not None:
+        source.unpersist()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
