@@ -161,7 +161,8 @@ def extract_companies(
     comp = exclude_legal_forms(scan_companies(companies), p)
     if dim is not None:
         roots = distinct_roots(sel)
-        if has_at_most(roots, p.broadcast_row_limit):
+        # The selected rows bound the roots; counting them stops at the limit.
+        if has_at_most(sel.select("cnpj_basico"), p.broadcast_row_limit):
             comp = semi_join_selected_roots(comp, F.broadcast(roots))
             partners = semi_join_selected_roots(partners, F.broadcast(roots))
     # Copies of a site or of a company give copies of the joined row; a
