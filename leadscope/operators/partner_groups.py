@@ -2,9 +2,10 @@
 
 Roots and partner identities form a bipartite graph. Labels propagate by the
 minimum in alternating aggregations (identity <- its roots, root <- its
-identities), and each round also jumps every label to its label's label
-(pointer jumping), which shortens long chains; rounds repeat until no label
-changes. No pair of roots is ever emitted: a
+identities). Each round also lets all roots sharing a label take the
+smallest candidate any of them found (tree hooking) and jumps every label to
+its label's label (pointer jumping), so long chains collapse in few rounds;
+rounds repeat until no label changes. No pair of roots is ever emitted: a
 partner shared by a million companies is one group key whose minimum is
 combined map-side. The label table is checkpointed every round to keep the
 lineage short.
@@ -42,13 +43,20 @@ def partner_links(partners: DataFrame) -> DataFrame:
 
 def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFrame:
     """One row per distinct root: ``grupo`` (smallest root of its group) and its size."""
-    links = partner_links(partners).persist()
-    labels = (
-        partners.select("cnpj_basico").distinct()
-        .withColumn("grupo", F.col("cnpj_basico"))
-    )
-    labels = cut_lineage(labels)
     ident = ["_pid_doc", "_pid_name"]
+    links = partner_links(partners)
+    # Only an identity found at two or more roots links anything; the rounds
+    # run over those links, and every other root is a group of its own.
+    shared = (
+        links.groupBy(*ident)
+        .agg(F.count(F.lit(1)).alias("_roots"))
+        .filter(F.col("_roots") >= 2)
+        .select(*ident)
+    )
+    links = links.join(shared, ident, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = cut_lineage(
+        links.select("cnpj_basico").distinct().withColumn("grupo", F.col("cnpj_basico"))
+    )
     for round_no in range(1, max_rounds + 1):
         ident_label = (
             links.join(labels, "cnpj_basico")
@@ -60,11 +68,19 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
             .groupBy("cnpj_basico")
             .agg(F.min("_ilabel").alias("_cand"))
         )
+        # Tree hooking: every root whose label is L may take the smallest
+        # candidate found by any root labelled L, so whole trees move at once.
+        with_cand = labels.join(candidate, "cnpj_basico", "left")
+        tree = with_cand.groupBy("grupo").agg(F.min("_cand").alias("_tree"))
         stepped = (
-            labels.join(candidate, "cnpj_basico", "left")
+            with_cand.join(tree, "grupo", "left")
             .select(
                 "cnpj_basico",
-                F.least(F.col("grupo"), F.coalesce(F.col("_cand"), F.col("grupo"))).alias("grupo"),
+                F.least(
+                    F.col("grupo"),
+                    F.coalesce(F.col("_cand"), F.col("grupo")),
+                    F.coalesce(F.col("_tree"), F.col("grupo")),
+                ).alias("grupo"),
                 F.col("grupo").alias("_old"),
             )
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -87,5 +103,9 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
         links.unpersist()
         raise NotConvergedError(f"partner groups still changing after {max_rounds} rounds")
     links.unpersist()
+    roots = partners.select("cnpj_basico").distinct()
+    labels = roots.join(labels, "cnpj_basico", "left").select(
+        "cnpj_basico", F.coalesce(F.col("grupo"), F.col("cnpj_basico")).alias("grupo")
+    )
     sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho_grupo"))
     return labels.join(sizes, "grupo").select("cnpj_basico", "grupo", "tamanho_grupo")
