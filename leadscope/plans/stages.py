@@ -27,13 +27,13 @@ CSV_EXPORTS = "csv"
 FINDINGS = "findings"
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return read_table(df.sparkSession, path)
 
 
 def run_extract(pipe: Pipeline, out: str) -> DataFrame:
-    return _write_and_read(pipe.extract, f"{out}/{EXTRACT}")
+    return write_and_read(pipe.extract, f"{out}/{EXTRACT}")
 
 
 def from_stored_extract(pipe: Pipeline, out: str) -> Pipeline:
@@ -52,7 +52,7 @@ def from_stored_extract(pipe: Pipeline, out: str) -> Pipeline:
 def from_stored_segmented(pipe: Pipeline, out: str) -> Pipeline:
     """Write the extract and the gold table once; later stages read the gold table."""
     pipe = from_stored_extract(pipe, out)
-    seg = _write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
+    seg = write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
     return Pipeline(
         pipe.spark, pipe.registry.source_dir, pipe.params, extract_table=pipe.extract,
         segmented_table=seg, regional=pipe.regional,
@@ -61,7 +61,7 @@ def from_stored_segmented(pipe: Pipeline, out: str) -> Pipeline:
 
 def run_census(pipe: Pipeline, out: str) -> DataFrame:
     """Census of the uncleaned extract and its cleaned copy (relevant-sector table)."""
-    census = _write_and_read(pipe.census, f"{out}/{CENSUS}")
+    census = write_and_read(pipe.census, f"{out}/{CENSUS}")
     write_table(clean.clean_sector_table(census), f"{out}/{RELEVANT_SECTORS}")
     return census
 
@@ -70,7 +70,7 @@ def run_segmented(pipe: Pipeline, out: str, with_census: bool = True) -> DataFra
     """Gold table plus its reports: cleaning counts and active rows per segment."""
     if not pipe.extract_is_stored:
         pipe = from_stored_extract(pipe, out)
-    seg = _write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
+    seg = write_and_read(pipe.segmented, f"{out}/{SEGMENTED}")
     write_table(clean.cleaning_row_counts(pipe.extract, pipe.params), f"{out}/{CLEANING_COUNTS}")
     write_table(segment.segment_summary(seg), f"{out}/{ACTIVE_SUMMARY}")
     if with_census:
@@ -84,7 +84,7 @@ def run_score_and_publish(
     """Score once, then publish the four marts from the stored scored rows."""
     if not pipe.extract_is_stored:
         pipe = from_stored_extract(pipe, out)
-    scored = _write_and_read(pipe.scored, f"{out}/{SCORED}")
+    scored = write_and_read(pipe.scored, f"{out}/{SCORED}")
     p = pipe.params
     sectors = relevant_sectors if relevant_sectors is not None else pipe.relevant_sectors
     tables = {
@@ -105,4 +105,4 @@ def run_validate(pipe: Pipeline, out: str, segmented: DataFrame, leads: DataFram
     report = quality.validation_report(
         segmented, leads, pipe.registry.expected_ranges, pipe.params
     )
-    return _write_and_read(report, f"{out}/{FINDINGS}")
+    return write_and_read(report, f"{out}/{FINDINGS}")
