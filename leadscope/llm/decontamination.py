@@ -55,7 +55,7 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     while length < Q:
         out = out[:-length] * _U(0x9E3779B97F4A7C15 + 2 * length) + out[length:]
         length *= 2
-    return out
+    return out * _U(0xD6E8FEB86659FD93)
 
 
 class PassageIndex:
