@@ -33,6 +33,8 @@ MIN_DOCUMENTS = 2
 MIN_PART = 0.05
 FOLDS, HELD_OUT = 4, 2
 MAX_LANGUAGES = 63
+#: Texts of which a smaller share of n-grams is known are in no learnt language.
+LEAST_KNOWN = 0.2
 
 _U = np.uint64
 _SPACE = 32
@@ -149,8 +151,22 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def _predicted(texts: pa.Array, model: LanguageFilters) -> tuple[list[str], list[float]]:
+    """Language and score of each text of a column."""
+    names, scores = [], []
+    for start, data, offsets in text_chunks(texts):
+        rows = range(start, start + len(offsets) - 1)
+        share = model.shares(data, offsets) if model.languages else None
+        for row in rows:
+            known = share is not None and has_letter(texts[row].as_py())
+            best = int(share[row - start].argmax()) if known else -1
+            names.append(model.languages[best] if known else UNKNOWN)
+            scores.append(float(share[row - start, best]) if known else 0.0)
+    return names, scores
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with ``lang_pred`` and ``score``, from 0 to 1.
+    """``doc_id``, ``lang_pred`` and ``score``, from 0 to 1, of every document.
 
     The score is the share of the text's n-grams that the language knows. A null
     text, or one without a letter, is ``und`` with score 0; so is every text if
@@ -159,20 +175,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            texts, names, scores = batch["text"], [], []
-            for start, data, offsets in text_chunks(texts):
-                if not model.languages:
-                    names += [UNKNOWN] * (len(offsets) - 1)
-                    scores += [0.0] * (len(offsets) - 1)
-                    continue
-                share = model.shares(data, offsets)
-                best = share.argmax(axis=1)
-                for k, b in enumerate(best):
-                    known = has_letter(texts[start + k].as_py())
-                    names.append(model.languages[b] if known else UNKNOWN)
-                    scores.append(float(share[k, b]) if known else 0.0)
+            names, scores = _predicted(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],
@@ -183,6 +187,23 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     )
 
 
+def keep_known_languages(
+    docs: DataFrame, filters: LanguageFilters, least: float = LEAST_KNOWN
+) -> DataFrame:
+    """``docs`` without texts that have no letter or are in none of the learnt languages.
+
+    Rows are filtered where they are read; all columns stay as they were.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, scores = _predicted(batch["text"], shared.value)
+            yield batch.filter(pa.array([score >= least for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document; one fold in four is held out of learning."""
     docs = documents(spark, source_dir)
