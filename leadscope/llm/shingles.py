@@ -52,14 +52,31 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each row's words start (one entry more than rows)."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where words start; no word goes on into the next row."""
     word = ~_IS_SPACE[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = word[edges]
-    starts = np.flatnonzero(begins)
+    return word, np.flatnonzero(begins)
+
+
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word, in code points from the start of its row."""
+    word, starts = _word_starts(data, offsets)
+    last = word.copy()
+    last[:-1] &= ~word[1:]
+    edges = offsets[1:][offsets[1:] > 0] - 1
+    last[edges] = word[edges]
+    points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    shift = points[offsets[np.searchsorted(offsets, starts, side="right") - 1]]
+    return points[starts] - shift, points[np.flatnonzero(last) + 1] - shift
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and where each row's words start (one entry more than rows)."""
+    word, starts = _word_starts(data, offsets)
     if not len(starts):
         return np.zeros(0, _U), np.zeros(len(offsets), np.int64)
     lead = starts[0]
