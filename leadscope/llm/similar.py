@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from leadscope.llm.tables import documents, stored, without
 #: Texts, and shingles of all texts, that one block of a family holds at most.
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 300_000
+#: Signatures for each possible difference when a large family is signed again.
+REFINED_EFFORT = 4
 _COLUMNS_AT_ONCE = 1 << 16
 _U = np.uint64
 
@@ -49,29 +53,54 @@ def set_id(shingles: np.ndarray) -> np.ndarray:
     return mix64(np.array([total])).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+@lru_cache(maxsize=None)
+def subset_plan(differing: int, effort: int) -> tuple[int, np.ndarray]:
+    """How to sign sets that differ in at most ``differing`` shingles.
+
+    The domain is cut into groups of parts, and every choice of ``keep`` parts of a
+    group is a signature. Spread over all groups, the differences leave one group
+    with so few that some choice is free of them. Of the plans with
+    about ``effort`` signatures for each difference, the one whose signatures take
+    in most of the set is chosen. Returns the number of groups and the choices.
+    """
+    most = effort * (differing + 1) + 40 * (effort - 1)
+    plans = []
+    for missed in range(5):
+        groups = -(-(differing + 1) // (missed + 1))
+        for keep in range(1, 7) if missed else (1,):
+            if groups * comb(keep + missed, keep) <= most:
+                plans.append((keep / (groups * (keep + missed)), -missed, groups, keep))
+    _, missed, groups, keep = max(plans)
+    return groups, np.array(list(combinations(range(keep - missed), keep)))
+
+
+def signatures(shingles: np.ndarray, percent: int, effort: int = 1) -> np.ndarray:
     """Signatures of a set for its own size band and the next larger one.
 
-    A band whose sets differ in at most ``k`` shingles has ``k + 1`` parts and some
-    spare ones. Similar sets agree in at least one part more than there are spares,
-    so a set may leave out its empty parts as long as they are no more than the spares.
+    A plan gets some spare groups. Similar sets then share a choice in at least one
+    group more than there are spares, so a set may leave out its empty choices, which
+    unlike texts would share, if they lie in no more groups than there are spares.
     """
     spread = mix64(shingles)
     own = int(np.searchsorted(size_bands(percent), len(shingles)))
     out = []
     for band in (own, own + 1):
         differing = 2 * int(size_bands(percent)[band]) * (100 - percent) // (100 + percent)
-        spare = differing // 16
-        parts = differing + 1 + spare
+        groups, choices = subset_plan(differing, effort)
+        spare = groups // 8 + (differing > 0)
+        groups += spare
+        parts = groups * (int(choices.max()) + 1)
         part = ((spread >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         held, first = np.unique(part[order], return_index=True)
-        content = np.add.reduceat(spread[order], first)
-        if parts - len(held) > spare:
-            full = np.zeros(parts, _U)
-            full[held] = content
-            held, content = np.arange(parts), full
-        out.append(mix64(content + mix64(held.astype(_U) + (_U(band) << _U(40)))))
+        content = np.zeros(parts, _U)
+        content[held] = np.add.reduceat(spread[order], first)
+        chosen = content.reshape(groups, -1)[:, choices].sum(axis=2)
+        hollow = int((chosen == 0).any(axis=1).sum())
+        chosen = chosen.ravel()
+        name = np.arange(len(chosen)).astype(_U) + (_U(band) << _U(40))
+        signed = mix64(chosen + mix64(name))
+        out.append(signed[chosen != 0] if hollow <= spare else signed)
     return np.concatenate(out)
 
 
@@ -94,7 +123,9 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def candidate_links(
+    docs: DataFrame, width: int, percent: int, effort: int = 1
+) -> DataFrame:
     """Links ``(a, b)`` between set ids that connect all sets sharing a signature.
 
     Sets of one batch that share a signature are linked on the spot, to the first
@@ -109,19 +140,20 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(shingles):
                     own = int(set_id(shingles)[0])
                     if own not in seen:
-                        seen[own] = signatures(shingles, percent)
+                        seen[own] = signatures(shingles, percent, effort)
             if not seen:
                 continue
             keys = np.concatenate(list(seen.values())).view(np.int64)
             ids = np.repeat(np.array(list(seen)), [len(s) for s in seen.values()])
-            keys, first, group = np.unique(keys, return_index=True, return_inverse=True)
+            _, first, group = np.unique(keys, return_index=True, return_inverse=True)
             linked = np.unique(np.stack([ids, ids[first][group]]), axis=1) \
                 if len(first) < len(ids) else np.zeros((2, 0), np.int64)
             linked = linked[:, linked[0] != linked[1]]
             hubs = np.unique(linked[1])
             own_key = mix64(np.concatenate([linked[1], hubs]).view(_U)).view(np.int64)
+            first.sort()  # a text's signatures stay side by side, which packs well
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys, own_key])),
+                [pa.array(np.concatenate([keys[first], own_key])),
                  pa.array(np.concatenate([ids[first], linked[0], hubs]))],
                 names=["signature", "a"],
             )
@@ -210,6 +242,34 @@ def compare_families(members: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def find_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id``, ``first_id``, ``size`` and ``family`` of every set that shares a signature.
+
+    Short signatures also chain texts that merely quote the same passages. Families
+    of more than a block are therefore signed again, with more and longer signatures;
+    similar texts stay together under these as well.
+    """
+
+    def families_of(texts: DataFrame, effort: int) -> DataFrame:
+        found = connected_components(candidate_links(texts, width, percent, effort))
+        return stored(
+            found.join(sets, found["node"] == sets["set_id"])
+            .select("set_id", "first_id", "size", F.col("root").alias("family"))
+        )
+
+    families = families_of(docs, effort=1)
+    large = stored(
+        families.groupBy("family").agg(F.count(F.lit(1)).alias("texts"))
+        .filter(F.col("texts") > BLOCK_TEXTS).select("family")
+    )
+    if large.isEmpty():
+        return families
+    again = families.join(large, "family", "left_semi").select("first_id")
+    texts = docs.join(again, docs["doc_id"] == again["first_id"], "left_semi")
+    return families.join(large, "family", "left_anti").select("set_id", "first_id", "size", "family") \
+        .unionByName(families_of(texts, effort=REFINED_EFFORT))
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``.
 
@@ -224,11 +284,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         described.filter("set_id IS NOT NULL").groupBy("set_id")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     )
-    families = connected_components(candidate_links(docs, width, percent))
-    families = stored(
-        families.join(sets, families["node"] == sets["set_id"])
-        .select("set_id", "first_id", "size", F.col("root").alias("family"))
-    )
+    families = find_families(docs, sets, width, percent)
     blocks = F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)
     ).cast("int")
