@@ -34,6 +34,7 @@ BLOCK_SHINGLES = 300_000
 #: Signatures for each possible difference when a large family is signed again.
 REFINED_EFFORT = 4
 _COLUMNS_AT_ONCE = 1 << 16
+_SIGNATURES_AT_ONCE = 1 << 19
 _U = np.uint64
 
 
@@ -123,6 +124,23 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _signed_rows(signed: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """``(signature, set id)`` rows; sets that share a signature here meet under their first one."""
+    keys = np.concatenate(list(signed.values())).view(np.int64)
+    ids = np.repeat(np.array(list(signed)), [len(s) for s in signed.values()])
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    hub = ids[first][group]
+    linked = np.unique(np.stack([ids[ids != hub], hub[ids != hub]]), axis=1)
+    hubs = np.unique(linked[1])
+    own_key = mix64(np.concatenate([linked[1], hubs]).view(_U)).view(np.int64)
+    first.sort()  # a text's signatures stay side by side, which packs well
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([keys[first], own_key])),
+         pa.array(np.concatenate([ids[first], linked[0], hubs]))],
+        names=["signature", "a"],
+    )
+
+
 def candidate_links(
     docs: DataFrame, width: int, percent: int, effort: int = 1
 ) -> DataFrame:
@@ -136,27 +154,17 @@ def candidate_links(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, np.ndarray] = {}
+            held = 0
             for shingles in shingle_sets(batch["text"], width):
-                if len(shingles):
-                    own = int(set_id(shingles)[0])
-                    if own not in seen:
-                        seen[own] = signatures(shingles, percent, effort)
-            if not seen:
-                continue
-            keys = np.concatenate(list(seen.values())).view(np.int64)
-            ids = np.repeat(np.array(list(seen)), [len(s) for s in seen.values()])
-            _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-            linked = np.unique(np.stack([ids, ids[first][group]]), axis=1) \
-                if len(first) < len(ids) else np.zeros((2, 0), np.int64)
-            linked = linked[:, linked[0] != linked[1]]
-            hubs = np.unique(linked[1])
-            own_key = mix64(np.concatenate([linked[1], hubs]).view(_U)).view(np.int64)
-            first.sort()  # a text's signatures stay side by side, which packs well
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys[first], own_key])),
-                 pa.array(np.concatenate([ids[first], linked[0], hubs]))],
-                names=["signature", "a"],
-            )
+                own = int(set_id(shingles)[0])
+                if len(shingles) and own not in seen:
+                    seen[own] = signatures(shingles, percent, effort)
+                    held += len(seen[own])
+                if held >= _SIGNATURES_AT_ONCE:
+                    yield _signed_rows(seen)
+                    seen, held = {}, 0
+            if seen:
+                yield _signed_rows(seen)
 
     rows = docs.select("text").mapInArrow(run, "signature long, a long")
     first = F.first("a").over(Window.partitionBy("signature").orderBy("a"))
