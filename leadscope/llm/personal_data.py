@@ -155,13 +155,16 @@ def _windows(text: str) -> list[list[re.Match]]:
 
 
 def _plausible(kind: str, found: str) -> bool:
-    digits = len(_DIGIT.findall(found))
-    return {
-        "email": "." in found and bool(_SIGN.search(found)),
-        "ip": 4 <= digits <= 12,
-        "card": 12 <= digits <= 19,
-        "phone": 7 <= digits <= 15,
-    }[kind]
+    """Whether a find obeys the rules that its kind has in any way of writing."""
+    numbers = re.findall(r"[0-9]+", found)
+    digits = "".join(numbers)
+    if kind == "ip":
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and passes_luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    return "." in found and bool(_SIGN.search(found))
 
 
 def model_spans(model: ShapeCrf, texts: list[str], taken: list[list[Span]]) -> list[list[Span]]:
