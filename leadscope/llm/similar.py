@@ -32,7 +32,7 @@ from leadscope.llm.tables import documents, stored, without
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 300_000
 #: Signatures for each possible difference when a large family is signed again.
-REFINED_EFFORT = 4
+REFINED_EFFORT = 2
 _COLUMNS_AT_ONCE = 1 << 16
 _SIGNATURES_AT_ONCE = 1 << 19
 _U = np.uint64
