@@ -5,8 +5,7 @@ Shuffle layout: the selected sites, the companies and the partner counts all
 meet on ``cnpj_basico``. Partner rows are reduced to one count per root
 *before* they meet the sites (aggregate before join), with map-side partial
 aggregation, so a root with a huge partner list never lands whole in one task.
-The target geography is a bounded dimension and is broadcast behind a row
-count check.
+The target geography is a small dimension, which the planner broadcasts by its size.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from leadscope import schemas
 from leadscope.functions.codes import normalize_municipality_code, strip_blanks
 from leadscope.params import Params
-from leadscope.session import broadcast_if_small, has_at_most
 from leadscope.sources.registry import scan_companies, scan_sites
 
 UNKNOWN_MUNICIPALITY = "OUTROS"
@@ -28,14 +26,12 @@ def target_codes(dim: DataFrame, p: Params) -> DataFrame:
     """Normalised tax-authority code -> municipality name, one row per code.
 
     Namesakes in different states keep their own codes and share the name.
-    The result is broadcast when it holds at most ``p.broadcast_row_limit`` rows.
     """
-    codes = (
+    return (
         dim.select(normalize_municipality_code("rf").alias(_CODE), "municipio_nome")
         .groupBy(_CODE)
         .agg(F.min("municipio_nome").alias("municipio_nome"))
     )
-    return broadcast_if_small(codes, p.broadcast_row_limit)
 
 
 def head_offices(sites: DataFrame, p: Params) -> DataFrame:
@@ -144,11 +140,8 @@ def extract_companies(
     With ``dim=None`` there is no regional filter (every active head office of
     the country) and ``municipio_nome`` is null.
 
-    For a regional run whose selected roots are proven few (at most
-    ``p.broadcast_row_limit``), companies and partners are first restricted to
-    those roots by a broadcast semi-join, a map-side filter that keeps the
-    rest of the registry out of every shuffle. Larger selections skip it: the
-    joins on the root restrict them anyway.
+    Sites are filtered at the scan and read once; the joins on the root restrict
+    companies and partner counts to them, by whatever strategy the planner picks.
     """
     sel = head_offices(scan_sites(sites), p).drop("matriz_filial")
     if dim is not None:
@@ -159,12 +152,6 @@ def extract_companies(
     else:
         sel = sel.withColumn("municipio_nome", F.lit(None).cast("string"))
     comp = exclude_legal_forms(scan_companies(companies), p)
-    if dim is not None:
-        roots = distinct_roots(sel)
-        # The selected rows bound the roots; counting them stops at the limit.
-        if has_at_most(sel.select("cnpj_basico"), p.broadcast_row_limit):
-            comp = semi_join_selected_roots(comp, F.broadcast(roots))
-            partners = semi_join_selected_roots(partners, F.broadcast(roots))
     # Copies of a site or of a company give copies of the joined row; a
     # whole-row distinct (hash aggregate, combined map-side) keeps one.
     joined = sel.join(comp, "cnpj_basico", "inner").distinct()

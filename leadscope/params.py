@@ -48,8 +48,6 @@ class Params:
     as_of: dt.date = dt.date(2026, 5, 1)
     top_sectors_k: int = 10
     top_hot_leads_k: int = 100
-    # Largest row count of a side that may be broadcast to every task.
-    broadcast_row_limit: int = 200_000
 
     def with_(self, **changes) -> "Params":
         return replace(self, **changes)

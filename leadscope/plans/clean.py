@@ -154,7 +154,7 @@ def lookup_census_sector(spark: SparkSession, source_dir: str) -> DataFrame:
 def segmented_companies(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Write the gold table and its reports (cleaning counts, active summary,
     relevant-sector table); return the gold table as written."""
-    out = output_root(spark, source_dir, "segmented_companies")
+    out = output_root(spark, "segmented_companies")
     return run_segmented(Pipeline(spark, source_dir, params), out)
 
 

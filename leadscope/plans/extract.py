@@ -96,7 +96,7 @@ def lookup_municipality(spark: SparkSession, source_dir: str, params: Params = D
 
 
 def extract_path(spark: SparkSession, source_dir: str, job: str) -> str:
-    return f"{output_root(spark, source_dir, job)}/{EXTRACT_TABLE}"
+    return f"{output_root(spark, job)}/{EXTRACT_TABLE}"
 
 
 def extract_companies(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:

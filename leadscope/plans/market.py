@@ -22,7 +22,7 @@ NATIONAL_SEGMENTED = "empresas_segmentadas_nacional"
 
 def sector_census(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Write the census table (and its cleaned copy) and return the census."""
-    out = output_root(spark, source_dir, "sector_census")
+    out = output_root(spark, "sector_census")
     census = Pipeline(spark, source_dir, params).census
     write_table(census, f"{out}/{CENSUS}")
     written = read_table(spark, f"{out}/{CENSUS}")
@@ -80,10 +80,10 @@ def national_tam_by_state(spark: SparkSession, source_dir: str, params: Params =
     The national gold table is written partitioned by state, so state-level
     reads prune to their own folders; the market is computed from it.
     """
-    out = output_root(spark, source_dir, "national_tam_by_state")
+    out = output_root(spark, "national_tam_by_state")
     pipe = Pipeline(spark, source_dir, params, regional=False)
     path = f"{out}/{NATIONAL_SEGMENTED}"
-    write_table(pipe.segmented, path, partition_by=["uf"], cluster_by=["cnpj_basico"])
+    write_table(pipe.segmented, path, partition_by=["uf"])
     gold = read_table(spark, path)
     scored = Pipeline(spark, source_dir, params, segmented_table=gold).scored
     coded = scored.withColumn("municipio", normalize_municipality_code("municipio"))

@@ -34,7 +34,7 @@ def check_duplicate_keys(spark: SparkSession, source_dir: str, params: Params =
 
 def validate_outputs(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Write the findings of a run (volumes, segment mix, lead bounds, duplicates, verdict)."""
-    out = output_root(spark, source_dir, "validate_outputs")
+    out = output_root(spark, "validate_outputs")
     pipe = from_stored_segmented(Pipeline(spark, source_dir, params), out)
     path = f"{out}/{FINDINGS}"
     report = ops.validation_report(pipe.segmented, pipe.leads, pipe.registry.expected_ranges, params)

@@ -96,7 +96,7 @@ def top_hot_leads(spark: SparkSession, source_dir: str, params: Params = DEFAULT
 
 def score_and_publish(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Score the gold table once, publish the four marts (and CSV exports), return the leads."""
-    out = output_root(spark, source_dir, "score_and_publish")
+    out = output_root(spark, "score_and_publish")
     return run_score_and_publish(Pipeline(spark, source_dir, params), out)
 
 

@@ -1,14 +1,11 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and cut lineage."""
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,12 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Folder for the tables a job writes for one source snapshot."""
-    src = os.path.abspath(source_dir)
-    tag = os.path.basename(src.rstrip("/")) or "root"
-    digest = hashlib.sha1(src.encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/leadscope/{tag}-{digest}/{job}"
+def output_root(spark: SparkSession, job: str) -> str:
+    """Folder for the tables a job writes, the same for every source snapshot."""
+    return f"{shared_dir(spark)}/leadscope/{job}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -53,17 +47,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (stops counting past the limit)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only for a side proven to hold at most ``max_rows`` rows.
-
-    The count runs on the (small, dimension-like) side alone. Beyond the limit
-    the side is returned unhinted and the planner shuffles both sides instead.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

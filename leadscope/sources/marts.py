@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,49 +15,60 @@ MART_TABLES = (
     "setores_ranking",      # census rows ranked across municipalities
     "distribuicao_score",   # twelve-column projection of every scored row
 )
+_COMPLETE = "_complete"
 AGGREGATE_TABLES = ("tam_por_municipio", "setores_ranking")
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
-) -> None:
-    """Replace the Parquet table at ``path`` whole (a failed write is replaced by the next).
+def _write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version below ``path``, not yet visible to readers."""
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        # Tasks of even size: a large state is split, small ones share a task.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(version)
+    return version
+
+
+def _show(spark: SparkSession, versions: list[str]) -> None:
+    """Mark finished versions, which makes them the ones that readers get."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for version in versions:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{version}/{_COMPLETE}")
+        marker.getFileSystem(conf).create(marker).close()
 
-    With ``partition_by`` the rows are first range-partitioned on the
-    partition columns plus ``cluster_by`` (sampled bounds keep tasks even when
-    one state holds a large share), so each task writes into few partition
-    folders instead of every task into every folder.
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path``.
+
+    The rows go to a version of their own, which readers get once it is complete. A
+    write that fails leaves the table as it was, and results read from earlier
+    versions stay readable; old versions are removed by whoever owns the folder.
     """
-    source = None
-    if partition_by:
-        # Range partitioning samples its input first; persist so the input is
-        # computed once for the sample and the write.
-        source = df.persist(StorageLevel.MEMORY_AND_DISK)
-        df = source.repartitionByRange(*partition_by, *(cluster_by or []))
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if source is not None:
-        source.unpersist()
+    _show(df.sparkSession, [_write_version(df, path, partition_by)])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The latest complete version of the table at ``path``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/{_COMPLETE}")
+    markers = pattern.getFileSystem(conf).globStatus(pattern) or []
+    versions = [m.getPath().getParent().toString() for m in markers]
+    if not versions:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(max(versions))
 
 
 def publish_marts(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Replace each reporting table under ``target``; return (table_name, row_count).
 
+    The tables change together, after all are written, so they come from one run.
     The counts are read back from what was written.
     """
     spark = next(iter(tables.values())).sparkSession
+    _show(spark, [_write_version(tables[name], f"{target}/{name}") for name in MART_TABLES])
     counts = []
     for name in MART_TABLES:
-        write_table(tables[name], f"{target}/{name}")
         counts.append(
             read_table(spark, f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")

@@ -2,7 +2,7 @@
 
 Movement files land in a folder over time; late declarations arrive months
 after their movement month. The stream joins each micro-batch with the
-(broadcast, size-checked) target geography and folds it into a stateful
+(small) target geography and folds it into a stateful
 aggregation keyed by municipality, section and movement month. There is no
 watermark: a late row must still update its month, and the state is bounded
 by municipalities x sections x months, not by rows. Each micro-batch replaces

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from leadscope.sources import csv as csv_io
-from leadscope.sources.marts import publish_marts, read_table, write_table
+from leadscope.sources.marts import MART_TABLES, publish_marts, read_table, write_table
 
 # Made-up rows with awkward text for the round trip.
 ROWS = [
@@ -63,7 +64,8 @@ def test_marts_are_replaced_whole(spark, scratch):
     assert counts == {n: 1 for n in names}
     by_state = spark.createDataFrame([(i, "SP" if i % 2 else "RJ") for i in range(5)], "x int, uf string")
     write_table(by_state, os.path.join(scratch, "t"), partition_by=["uf"])
-    assert {"uf=SP", "uf=RJ"} <= set(os.listdir(os.path.join(scratch, "t")))
+    version, = os.listdir(os.path.join(scratch, "t"))
+    assert {"uf=SP", "uf=RJ"} <= set(os.listdir(os.path.join(scratch, "t", version)))
     assert read_table(spark, os.path.join(scratch, "t")).filter("uf = 'SP'").count() == 2
 
 
@@ -74,3 +76,23 @@ def test_missing_dimension_fails(spark, scratch):
 
     with pytest.raises(MissingTableError):
         load_municipalities(Registry(spark, scratch))
+
+
+def test_failed_write_keeps_the_table_and_results_stay_readable(spark, scratch):
+    path = os.path.join(scratch, "kept")
+    write_table(spark.range(3), path)
+    first = read_table(spark, path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) AS id"), path)
+    assert read_table(spark, path).count() == 3
+    write_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7 and first.count() == 3
+
+
+def test_marts_change_together(spark, scratch):
+    good = {name: spark.range(2) for name in MART_TABLES}
+    publish_marts(good, scratch)
+    bad = good | {MART_TABLES[-1]: spark.range(4).selectExpr("raise_error('made to fail') AS id")}
+    with pytest.raises(Exception, match="made to fail"):
+        publish_marts({name: df.limit(1) for name, df in good.items()} | {MART_TABLES[-1]: bad[MART_TABLES[-1]]}, scratch)
+    assert [read_table(spark, f"{scratch}/{name}").count() for name in MART_TABLES] == [2] * 4
