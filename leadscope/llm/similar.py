@@ -7,14 +7,16 @@ set has one signature for each part that may be left once the differing ones are
 taken away, so two similar sets always share a signature.
 
 Sharing a signature only makes texts candidates. Candidates that hang together form
-a family, and every pair of a family is compared on its full shingle sets, in
-blocks of bounded size. What comes out are links that join the same texts as all
+a family. Its pairs are first compared on parity sketches of half a byte a shingle,
+which never tell similar sets apart but part nearly all others; what still hangs
+together is compared on its full shingle sets. Both happen in blocks of bounded
+size. What comes out are links that join the same texts as all
 similar pairs would, not the pairs themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from math import comb
@@ -31,6 +33,9 @@ from leadscope.llm.tables import documents, stored, without
 #: Texts, and shingles of all texts, that one block of a family holds at most.
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 300_000
+#: Texts, and shingles of all texts, that one block of sketches holds at most.
+BLOCK_SKETCHES = 2048
+BLOCK_SKETCHED_SHINGLES = 20_000_000
 #: Signatures for each possible difference when a large family is signed again.
 REFINED_EFFORT = 2
 _COLUMNS_AT_ONCE = 1 << 16
@@ -105,22 +110,36 @@ def signatures(shingles: np.ndarray, percent: int, effort: int = 1) -> np.ndarra
     return np.concatenate(out)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits, at least four for each shingle, that every shingle at its place flips once.
+
+    Two sketches differ in no more bits than their sets in shingles. Their length is
+    a power of two, and halves laid over each other are the sketch of half the length.
+    """
+    bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    place = (mix64(shingles) & _U(bits - 1)).astype(np.int64)
+    odd = (np.bincount(place, minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(_U)
+
+
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (null without words)."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``sketch`` (both null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, sketches = [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))
                 ids.append(int(set_id(shingles)[0]) if len(shingles) else None)
+                sketches.append(parity_sketch(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                names=["doc_id", "n_shingles", "set_id"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long"
+        run, "doc_id long, n_shingles long, set_id long, sketch binary"
     )
 
 
@@ -203,26 +222,96 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def compare_families(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join similar texts of each family.
+def linked_sketches(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first of the sets that it is joined with by pairs that may be similar.
+
+    Similar sets differ in size by less than half, so their sketches are of one length
+    or of neighbouring ones.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    rows = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths).tolist()}
+    bits = {n: np.stack([sketches[r] for r in own]) for n, own in rows.items()}
+    halved = {n: b[:, : n // 2] ^ b[:, n // 2 :] for n, b in bits.items() if n // 2 in rows}
+    at = np.zeros(len(sketches), dtype=np.int64)
+    for own in rows.values():
+        at[own] = np.arange(len(own))
+    root = np.full(len(sketches), -1)
+
+    def near(one: int) -> Iterator[np.ndarray]:
+        n, k = int(lengths[one]), at[one]
+        sides = [(bits[n][k], bits[n], rows[n])]
+        if n in halved:
+            sides.append((halved[n][k], bits[n // 2], rows[n // 2]))
+        if 2 * n in rows:
+            sides.append((bits[n][k], halved[2 * n], rows[2 * n]))
+        for own, others, place in sides:
+            open_ = root[place] < 0
+            others, place = others[open_], place[open_]
+            apart = np.bitwise_count(own ^ others).sum(axis=1, dtype=np.int64)
+            both = sizes[one] + sizes[place]
+            yield place[apart * (100 + percent) <= both * (100 - percent)]
+
+    for start in range(len(sketches)):
+        if root[start] < 0:
+            root[start], ahead = start, [start]
+            while ahead:
+                for new in near(ahead.pop()):
+                    root[new] = start
+                    ahead += new.tolist()
+    return root
+
+
+def in_blocks(families: DataFrame, most_texts: int, most_shingles: int) -> DataFrame:
+    """``families`` (``family``, ``set_id``, ``first_id``, ``size``) dealt to comparisons.
+
+    A family is cut into blocks within both bounds on average, and every two blocks make
+    a comparison (``one``, ``two``), so that all pairs of a family meet in one.
+    """
+    blocks = F.greatest(
+        F.ceil(F.count(F.lit(1)) / most_texts), F.ceil(F.sum("size") / most_shingles)
+    ).cast("int")
+    extent = stored(
+        families.groupBy("family").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("texts"))
+        .filter("texts > 1").drop("texts")
+    )
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        families.join(extent, "family").select("*", own.alias("own"), other.alias("other"))
+        .filter("own <> other OR blocks = 1")
+        .select(
+            "family", "set_id", "first_id",
+            F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+        )
+    )
+
+
+def compare_families(
+    members: DataFrame,
+    content: str,
+    read: Callable[[pa.RecordBatch], Iterable],
+    roots: Callable[[list], np.ndarray],
+) -> DataFrame:
+    """Links ``(a, b)`` that join the sets of each comparison as ``roots`` finds them joined.
 
     ``members`` has ``family``, ``one`` and ``two`` (the blocks compared), ``set_id``
-    and ``text``; rows of a comparison arrive together and are held together.
+    and the columns ``content``, of which ``read`` makes what ``roots`` takes; rows of a
+    comparison arrive together and are held together.
     """
     key = ("family", "one", "two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
-        sets: list[np.ndarray] = []
+        held: list = []
         current, found = None, []
 
         def finish() -> None:
-            if len(sets) > 1:
-                for own, root in zip(ids, linked_roots(sets, percent)):
+            if len(held) > 1:
+                for own, root in zip(ids, roots(held)):
                     if own != ids[root]:
                         found.append((own, ids[root]))
             ids.clear()
-            sets.clear()
+            held.clear()
 
         def links() -> pa.RecordBatch:
             a, b = zip(*found) if found else ((), ())
@@ -233,20 +322,47 @@ def compare_families(members: DataFrame, width: int, percent: int) -> DataFrame:
 
         for batch in batches:
             groups = zip(*(batch[k].to_pylist() for k in key))
-            own = batch["set_id"].to_pylist()
-            for group, set_key, shingles in zip(groups, own, shingle_sets(batch["text"], width)):
+            for group, own, value in zip(groups, batch["set_id"].to_pylist(), read(batch)):
                 if group != current:
                     finish()
                     current = group
-                ids.append(set_key)
-                sets.append(shingles)
+                ids.append(own)
+                held.append(value)
             yield links()
         finish()
         yield links()
 
     return (
         members.repartition(*key).sortWithinPartitions(*key)
-        .select(*key, "set_id", "text").mapInArrow(run, "a long, b long")
+        .select(*key, "set_id", *content.split()).mapInArrow(run, "a long, b long")
+    )
+
+
+def compare_sketches(families: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join at least the similar sets of each family."""
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        sketches = (np.frombuffer(s.as_py(), dtype=_U) for s in batch["sketch"])
+        return zip(batch["n_shingles"].to_pylist(), sketches)
+
+    def roots(held: list) -> np.ndarray:
+        sizes, sketches = zip(*held)
+        return linked_sketches(np.array(sizes), list(sketches), percent)
+
+    members = in_blocks(families, BLOCK_SKETCHES, BLOCK_SKETCHED_SHINGLES)
+    sketches = described.select(F.col("doc_id").alias("first_id"), "set_id", "n_shingles", "sketch")
+    members = members.join(sketches, ["first_id", "set_id"])
+    return compare_families(members, "n_shingles sketch", read, roots)
+
+
+def compare_texts(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join exactly the similar sets of each family."""
+    members = in_blocks(families, BLOCK_TEXTS, BLOCK_SHINGLES)
+    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id")
+    return compare_families(
+        texts, "text",
+        lambda batch: shingle_sets(batch["text"], width),
+        lambda held: linked_roots(held, percent),
     )
 
 
@@ -293,22 +409,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     )
     families = find_families(docs, sets, width, percent)
-    blocks = F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)
-    ).cast("int")
-    extent = stored(families.groupBy("family").agg(blocks.alias("blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (
-        families.join(extent, "family").select("*", own.alias("own"), other.alias("other"))
-        .filter("own <> other OR blocks = 1")
-        .select(
-            "family", "set_id", F.col("first_id"),
-            F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
-        )
+    near = connected_components(compare_sketches(families, described, percent))
+    families = stored(
+        near.join(sets, near["node"] == sets["set_id"])
+        .select("set_id", "first_id", "size", F.col("root").alias("family"))
     )
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id")
-    joined = connected_components(compare_families(texts, width, percent))
+    joined = connected_components(compare_texts(families, docs, width, percent))
     joined = joined.join(sets, joined["node"] == sets["set_id"]).select("set_id", "first_id", "root")
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("smallest"))
     components = stored(

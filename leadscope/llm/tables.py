@@ -11,17 +11,25 @@ from pyspark.sql import functions as F
 import leadscope
 from leadscope.session import shared_dir
 
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
     The rows are computed once, survive the loss of any executor, and give the
     planner real sizes. Each call takes a new folder below ``spark.checkpoint.dir``;
-    results read from it, so it stays until that folder is emptied.
+    results read from it, so it stays until that folder is emptied. Shuffle files of
+    the write are deleted with its end, not at some later garbage collection.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/leadscope-llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
