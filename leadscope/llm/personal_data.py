@@ -20,6 +20,8 @@ from leadscope.llm.tables import documents
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, *(f"{kind}_like" for kind in BASE_KINDS))
 CONTEXT = 4
+#: Words, padding included, that the model reads at once; a longer run is read alone.
+WORDS_AT_ONCE = 16_384
 OTHER = "other"
 
 # Labelled lines for the model, made up for it: personal data stands as [kind text].
@@ -172,8 +174,13 @@ def model_spans(model: ShapeCrf, texts: list[str], taken: list[list[Span]]) -> l
     runs = [(n, run) for n, t in enumerate(texts) if _SIGN.search(t) for run in _windows(t)]
     runs.sort(key=lambda r: len(r[1]))
     spans: list[list[Span]] = [[] for _ in texts]
-    for first in range(0, len(runs), 512):
-        batch = runs[first : first + 512]
+    done = 0
+    while done < len(runs):
+        # Runs are padded to the longest of their batch, the last one.
+        end = done + 1
+        while end < len(runs) and (end + 1 - done) * len(runs[end][1]) <= WORDS_AT_ONCE:
+            end += 1
+        batch, done = runs[done:end], end
         tagged = model.decode([[w[0] for w in run] for _, run in batch])
         for (n, run), tags in zip(batch, tagged):
             at = 0
