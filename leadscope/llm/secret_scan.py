@@ -27,7 +27,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{8,})*={0,2}")
+# A line break may be written out as \\n, as in JSON; what follows it starts a line too.
+_ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nr])|(?<=\\n))[A-Za-z0-9+/_-]{40,}")
+_NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*(?!----)([A-Za-z0-9+/_-]+)")
+_PADDING = re.compile(r"={0,2}")
 _HEX_ONLY = re.compile(r"[0-9A-Fa-f]+")
 
 
@@ -74,25 +77,29 @@ def nested_lengths(data: bytes) -> bool:
     return parts >= 3
 
 
-def ssh_fields(data: bytes) -> bool:
-    """Whether ``data`` is an SSH key: its magic, or length-prefixed fields after a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
+def sequence_size(head: bytes) -> int:
+    """Size that the ASN.1 SEQUENCE starting with ``head`` gives itself, or 0 if there is none."""
+    if len(head) < 6 or head[0] != 0x30:
+        return 0
+    n = head[1] & 0x7F if head[1] & 0x80 else 0
+    if n > 4 or head[1] == 0x80:
+        return 0
+    return 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
+
+
+def ssh_sizes(data: bytes) -> list[int]:
+    """Sizes at which an SSH key at the start of ``data`` may end: after its second field or a later one."""
+    at, sizes = 0, []
     while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    named = bool(fields) and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
-    return named and at == len(data) and len(fields) >= 2
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        if at > len(data):
+            break
+        sizes.append(at)
+    return sizes[1:]
 
 
 def _decoded(run: str) -> bytes:
-    run = "".join(run.split()).rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    if _HEX_ONLY.fullmatch(run) and len(run) % 2 == 0:
-        return bytes.fromhex(run)
+    run = run.translate({ord("-"): "+", ord("_"): "/"})
     try:
         return base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
@@ -108,17 +115,63 @@ def signed_token(header: str) -> bool:
     return isinstance(parsed, dict) and isinstance(parsed.get("alg"), str)
 
 
+def _lines(text: str, begin: int, end: int, most: int) -> tuple[str, dict[int, int]]:
+    """An encoded run over its lines until it has ``most`` characters.
+
+    Also where each line ends in the text, by the number of characters up to there.
+    """
+    parts, length = [text[begin:end]], end - begin
+    ends = {length: end}
+    while length < most and (line := _NEXT_LINE.match(text, end)):
+        parts.append(line[1])
+        length, end = length + len(line[1]), line.end()
+        ends[length] = end
+    return "".join(parts), ends
+
+
+def key_at(text: str, begin: int, end: int) -> Span | None:
+    """The key whose first encoded line is ``text[begin:end]``, if its structure holds.
+
+    A key tells its own size, so it ends there, whatever text follows; that must
+    be the end of a line. Padding belongs to the span.
+    """
+    in_hex = _HEX_ONLY.fullmatch(text, begin, end) is not None
+
+    def digits(size: int) -> int:
+        return 2 * size if in_hex else -(-4 * size // 3)
+
+    def decoded(run: str) -> bytes:
+        if in_hex:
+            run = _HEX_ONLY.match(run)[0]
+            return bytes.fromhex(run[: len(run) // 2 * 2])
+        return _decoded(run[: len(run) - (len(run) % 4 == 1)])
+
+    head = decoded(text[begin : begin + 40])
+    kind, stop = "ssh", None
+    if size := sequence_size(head):
+        if digits(size) <= len(text) - begin:
+            run, ends = _lines(text, begin, end, digits(size))
+            if digits(size) in ends and nested_lengths(decoded(run[: digits(size)])):
+                kind, stop = "der", ends[digits(size)]
+    elif head.startswith(b"openssh-key-v1\0"):
+        stop = max(_lines(text, begin, end, len(text))[1].values())
+    elif head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        run, ends = _lines(text, begin, end, len(text))
+        whole = [ends[digits(n)] for n in ssh_sizes(decoded(run)) if digits(n) in ends]
+        stop = whole[-1] if whole else None
+    return None if stop is None else (kind, begin, _PADDING.match(text, stop).end())
+
+
 def confirmed_spans(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose decoded structure holds."""
     spans: list[Span] = []
     if "eyJ" in text:
         spans += [("jwt", *m.span()) for m in _JWT.finditer(text) if signed_token(m[1])]
+    done = 0
     for m in _ENCODED.finditer(text):
-        data = _decoded(m[0])
-        if nested_lengths(data):
-            spans.append(("der", *m.span()))
-        elif ssh_fields(data):
-            spans.append(("ssh", *m.span()))
+        if m.start() >= done and (key := key_at(text, *m.span())):
+            spans.append(key)
+            done = key[2]
     return spans
 
 
