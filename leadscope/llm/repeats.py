@@ -1,12 +1,11 @@
-"""Long passages that repeat across documents, by a sparse suffix array.
-
-Only suffixes at anchors are kept: the words whose three-word gram has the
-smallest hash in a window. The choice depends on the words alone, so a passage
-has the same anchors wherever it stands, the first within ``WINDOW`` words of its
-beginning. Suffixes are sorted by their first ``HEAD`` words; where a neighbour
-from another document begins alike, those words are repeated. Overlapping
-repeats of a document are joined, and both ends are then extended word by word
-against the neighbour's text.
+"""Long passages that repeat across documents, by hashes of all windows that can repeat.
+
+Every window of the shortest length has an anchor: of the three-word grams near
+its beginning, the one with the smallest hash. The choice depends on the window's words
+alone, so equal windows have equal words at their anchors. A first pass finds the
+anchors' heads, the ``HEAD`` words there, that several documents share; these are
+far fewer than windows. A second pass compares the windows at such heads, each
+with those of all documents. Repeated windows that overlap make one passage.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.llm.shingles import mix64, text_chunks, word_hashes, word_places
@@ -24,199 +23,193 @@ from leadscope.llm.tables import documents, stored
 #: The shortest passage looked for, in words.
 PASSAGE = 50
 HEAD = 32
-WINDOW = PASSAGE - HEAD + 1
-_GRAM = 3
-_RUN_STEP = 16
+#: Windows compared within a task at once, about this many.
+_AT_ONCE = 1 << 20
 _U = np.uint64
-SUFFIXES = "head long, doc_id long, at int, other_id long, other_at int"
 
 
-def find_anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of all rows' words, as places in ``words``, and hashes of their heads.
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each place on."""
+    run, step = words, 1
+    while 2 * step <= length:
+        run = mix64(run[:-step] * _U(2 * step + 1) + run[step:])
+        step *= 2
+    rest = length - step
+    return mix64(run[:-rest] * _U(2 * length + 1) + run[rest:]) if rest else run
 
-    In a run of one repeated word all places are alike; every 16th is taken.
-    """
-    if len(words) < HEAD:
+
+def window_heads(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all rows' windows, as places in ``words``, and hashes of their anchors' heads."""
+    if len(words) < length:
         return np.zeros(0, np.int64), np.zeros(0, _U)
-    gram = words[:-2] * _U(3) + words[1:-1] * _U(5) + words[2:] * _U(7)
-    gram = mix64(gram)
-    head, length = words, 1
-    while length < HEAD:
-        head = mix64(head[:-length] * _U(2 * length + 1) + head[length:])
-        length *= 2
-    windows = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
-    chosen = np.arange(len(windows)) + windows.argmin(axis=1)
-    stop = np.repeat(first[1:], np.diff(first))[: len(windows)]
-    chosen = chosen[np.arange(len(windows)) + WINDOW + _GRAM - 1 <= stop]
-    at = np.unique(chosen)
-    at = at[at + HEAD <= np.repeat(first[1:], np.diff(first))[at]]
-    run = (at > 0) & (gram[at] == gram[np.maximum(at - 1, 0)]) & (at % _RUN_STEP != 0)
-    return at[~run], head[at[~run]]
-
-
-def anchored_suffixes(docs: DataFrame) -> DataFrame:
-    """Suffixes at anchors: hash of the head, document, word number, and a like one if known.
-
-    Of suffixes in one batch that begin alike in several documents, each knows
-    another at once and only one goes on under the common head, so a passage found
-    in very many documents reaches the shuffle as a row for each batch.
+    gram = mix64(words[:-2] * _U(3) + words[1:-1] * _U(5) + words[2:] * _U(7))
+    near = np.lib.stride_tricks.sliding_window_view(gram, length - HEAD + 1)
+    at = np.arange(len(words) - length + 1)
+    anchor = at + near[: len(at)].argmin(axis=1)
+    inside = at + length <= np.repeat(first[1:], np.diff(first))[: len(at)]
+    return at[inside], run_hashes(words, HEAD)[anchor[inside]]
+
+
+def shared_at_once(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which hashes several documents have, another document of each, and which to send on.
+
+    Of a hash that is found shared here, one goes on for all, so that a passage in
+    very many documents reaches the shuffle as few rows.
     """
+    order = np.lexsort((ids, hashes))
+    key, doc = hashes[order], ids[order]
+    begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    many = np.diff(np.append(begin, len(key)))
+    low, high = doc[np.repeat(begin, many)], doc[np.repeat(begin + many - 1, many)]
+    shared, other, sent = np.zeros(len(key), bool), np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+    shared[order] = low != high
+    other[order] = np.where(doc == low, high, low)
+    sent[order] = low == high
+    sent[order[begin]] = True
+    return shared, other, sent
+
+
+def _scattered(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Hashes of their own for rows that need no others."""
+    return mix64(mix64(ids.astype(_U)) ^ numbers.astype(_U))
+
+
+def shared_by_documents(found: DataFrame) -> DataFrame:
+    """Rows whose ``hash`` another document has too, or that know one, with its ``other_id``."""
+    alike = Window.partitionBy("hash")
+    low, high = F.min("doc_id").over(alike), F.max("doc_id").over(alike)
+    other = F.when(low != F.col("doc_id"), low).when(high != F.col("doc_id"), high)
+    return found.withColumn("other_id", F.coalesce("other_id", other)).filter("other_id IS NOT NULL")
+
+
+def shared_heads(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id`` and ``heads``: hashes of its anchors' heads that other documents have too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            heads, rows, places = [], [], []
+            heads, rows = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
             for start, data, offsets in text_chunks(batch["text"]):
                 words, first = word_hashes(data, offsets)
-                at, head = find_anchors(words, first)
+                at, head = window_heads(words, first, length)
                 row = np.searchsorted(first, at, side="right") - 1
-                heads.append(head)
-                rows.append(row + start)
-                places.append(at - first[row])
-            if not heads:
-                continue
-            head, row, at = map(np.concatenate, (heads, rows, places))
-            order = np.lexsort((row, head))
-            head, row, at = head[order], row[order], at[order]
-            _, begin, many = np.unique(head, return_index=True, return_counts=True)
-            low, high = np.repeat(begin, many), np.repeat(begin + many - 1, many)
-            shared = row[low] != row[high]
-            other = np.where(row == row[low], high, low)
-            lead = np.arange(len(head)) == low
-            # The leading one of a shared head also stands for the others in the shuffle.
-            own = mix64(head ^ mix64(np.arange(len(head)).astype(_U) + (ids[row].astype(_U) << _U(20))))
-            keys = np.concatenate([np.where(shared, own, head), head[shared & lead]])
-            pick = np.concatenate([np.arange(len(head)), np.flatnonzero(shared & lead)])
+                new = np.append(True, (head[1:] != head[:-1]) | (row[1:] != row[:-1]))[: len(head)]
+                heads.append(head[new])
+                rows.append(row[new] + start)
+            head, doc = np.concatenate(heads), ids[np.concatenate(rows)]
+            shared, other, sent = shared_at_once(head, doc)
+            hashes = np.concatenate([head[sent], _scattered(doc[shared], head[shared])])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(keys.view(np.int64)), pa.array(ids[row[pick]], pa.int64()),
-                    pa.array(at[pick], pa.int32()),
-                    pa.array(ids[row[other[pick]]], pa.int64(), mask=~shared[pick]),
-                    pa.array(at[other[pick]], pa.int32(), mask=~shared[pick]),
+                    pa.array(hashes.view(np.int64)),
+                    pa.array(np.concatenate([head[sent], head[shared]]).view(np.int64)),
+                    pa.array(np.concatenate([doc[sent], doc[shared]]), pa.int64()),
+                    pa.array(np.concatenate([other[sent], other[shared]]), pa.int64(),
+                             mask=np.arange(len(hashes)) < sent.sum()),
                 ],
-                names=["head", "doc_id", "at", "other_id", "other_at"],
+                names=["hash", "head", "doc_id", "other_id"],
             )
 
-    return docs.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(run, SUFFIXES)
+    found = docs.mapInArrow(run, "hash long, head long, doc_id long, other_id long")
+    return shared_by_documents(found).groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
 
 
-def repeated_heads(suffixes: DataFrame) -> DataFrame:
-    """Suffixes whose head also begins a suffix of another document, with that one's place."""
-    alike = Window.partitionBy("head")
-    place = F.struct("doc_id", "at")
-    low, high = F.min(place).over(alike), F.max(place).over(alike)
-    other = F.when(low["doc_id"] != F.col("doc_id"), low).when(high["doc_id"] != F.col("doc_id"), high)
-    known = F.when(F.col("other_id").isNotNull(), F.struct(
-        F.col("other_id").alias("doc_id"), F.col("other_at").alias("at")))
-    return (
-        suffixes.select("doc_id", "at", F.coalesce(known, other).alias("other"))
-        .filter("other IS NOT NULL")
-    )
+def candidate_windows(docs: DataFrame, length: int) -> DataFrame:
+    """Windows of ``docs`` at one of the document's ``heads``, by the hash of their words.
 
+    ``begin`` and ``stop`` count words, ``start`` and ``end`` code points. Windows next
+    to each other that are found repeated at once, or that are equal, make one row.
+    """
 
-def joined_spans(repeated: DataFrame) -> DataFrame:
-    """Overlapping repeats of a document as one span, with the neighbours at its two ends."""
-    order = Window.partitionBy("doc_id").orderBy("at")
-    gap = F.coalesce(F.col("at") > F.lag("at").over(order) + HEAD, F.lit(True))
-    return (
-        repeated.withColumn("span", F.sum(gap.cast("int")).over(order))
-        .groupBy("doc_id", "span")
-        .agg(
-            F.min(F.struct("at", "other")).alias("first"), F.max(F.struct("at", "other")).alias("last")
+    def told(columns: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, doc, begin, stop, start, end = columns
+        shared, other, sent = shared_at_once(hashes, doc)
+        known = np.flatnonzero(shared)
+        apart = (doc[known][1:] != doc[known][:-1]) | (begin[known][1:] > stop[known][:-1])
+        lead = np.flatnonzero(np.append(True, apart)[: len(known)])
+        head, tail = known[lead], known[np.append(lead[1:], len(known))[: len(lead)] - 1]
+        own = _scattered(doc[head], begin[head])
+        alone = int(sent.sum())
+        values = (
+            np.concatenate([hashes[sent], own]).view(np.int64), np.concatenate([doc[sent], doc[head]]),
+            np.concatenate([begin[sent], begin[head]]), np.concatenate([stop[sent], stop[tail]]),
+            np.concatenate([start[sent], start[head]]), np.concatenate([end[sent], end[tail]]),
         )
-        .select(
-            "doc_id", F.col("first.at").alias("begin"), (F.col("last.at") + HEAD).alias("end"),
-            F.col("first.other").alias("before"),
-            F.struct(
-                F.col("last.other.doc_id").alias("doc_id"), (F.col("last.other.at") + HEAD).alias("at")
-            ).alias("after"),
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
+        others = pa.array(np.concatenate([other[sent], other[head]]), pa.int64(),
+                          mask=np.arange(alone + len(head)) < alone)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(v, k) for v, k in zip(values, kinds)), others],
+            names=["hash", "doc_id", "begin", "stop", "start", "end", "other_id"],
         )
-    )
-
-
-def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words before or after given places, nearest first, and where each ends in the text.
-
-    ``wanted`` has ``doc_id``, ``at`` (a word number) and ``left``.
-    """
-    places = wanted.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("at", "left")).alias("places"))
-    schema = "doc_id long, at int, left boolean, words array<long>, edges array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list[np.ndarray]] = []
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
-            for start, data, offsets in text_chunks(batch["text"]):
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            heads = batch["heads"]
+            for row, data, offsets in text_chunks(batch["text"]):
                 words, first = word_hashes(data, offsets)
-                words = words.view(np.int64)
-                begins, ends = word_places(data, offsets)
-                for row in range(len(offsets) - 1):
-                    a, b = first[row], first[row + 1]
-                    for place in batch["places"][start + row].as_py():
-                        at = a + place["at"]
-                        if place["left"]:
-                            low = max(a, at - WINDOW)
-                            around, edges = words[low:at][::-1], begins[low : at + 1][::-1]
-                        else:
-                            top = min(b, at + WINDOW)
-                            around, edges = words[at:top], ends[at - 1 : top]
-                        for column, value in zip(columns, (
-                            batch["doc_id"][start + row].as_py(), place["at"], place["left"], around, edges
-                        )):
-                            column.append(value)
-            kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)],
-                names=["doc_id", "at", "left", "words", "edges"],
-            )
-
-    return (
-        docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "places")
-        .mapInArrow(run, schema)
+                at, head = window_heads(words, first, length)
+                if not len(at):
+                    continue
+                doc = row + np.searchsorted(first, at, side="right") - 1
+                # A head that only another document of the chunk shares costs a row, no more.
+                wanted = heads.slice(row, len(offsets) - 1).flatten().to_numpy().view(_U)
+                pick = np.isin(head, wanted)
+                at, doc = at[pick], doc[pick]
+                hashes = run_hashes(words, length)[at]
+                new = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1))
+                lead = np.flatnonzero(new[: len(at)])
+                last = at[np.append(lead[1:], len(at))[: len(lead)] - 1] + length
+                at, doc = at[lead], doc[lead]
+                starts, ends = word_places(data, offsets)
+                base = first[doc - row]
+                parts.append([hashes[lead], ids[doc], at - base, last - base, starts[at], ends[last - 1]])
+                if sum(len(p[0]) for p in parts) >= _AT_ONCE:
+                    yield told([np.concatenate(c) for c in zip(*parts)])
+                    parts = []
+        if parts:
+            yield told([np.concatenate(c) for c in zip(*parts)])
+
+    return docs.select("doc_id", "text", "heads").mapInArrow(
+        run, "hash long, doc_id long, begin int, stop int, start int, end int, other_id long"
     )
 
 
-def _common(own: Column, other: Column) -> Column:
-    """How many leading elements two arrays share."""
-    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    stop = F.array_position(same, False)
-    return F.when(stop == 0, F.size(same)).otherwise(stop - 1).cast("int")
+def joined_spans(repeated: DataFrame) -> DataFrame:
+    """Repeated windows of a document that overlap or touch, as one span."""
+    order = Window.partitionBy("doc_id").orderBy("begin")
+    before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce(F.col("begin") > before, F.lit(True))
+    return (
+        repeated.withColumn("gap", gap.cast("int"))
+        .withColumn("span", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "span")
+        .agg(
+            F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+            (F.max("stop") - F.min("begin")).alias("n_words"),
+            F.min(F.struct("begin", "other_id"))["other_id"].alias("other_id"),
+        )
+        .drop("span")
+    )
 
 
 def repeated_passages(docs: DataFrame, shortest: int = PASSAGE) -> DataFrame:
-    """Passages of at least ``shortest`` words that also stand in another document.
+    """Passages of at least ``shortest`` words, 32 or more, that also stand in another document.
 
     One row for each: ``doc_id``, ``start`` and ``end`` in code points, ``n_words``, and
     ``other_id``, a document that shares its beginning. Words are compared with A-Z in
-    lower case and any white space between them. Null and short texts have no rows,
-    nor has text repeated only within its own document; other columns are ignored.
+    lower case and any white space between them. Passages that overlap or touch are
+    one. Null and short texts have no rows, nor has text repeated only within its own
+    document; other columns are ignored.
     """
-    spans = stored(joined_spans(repeated_heads(anchored_suffixes(docs))))
-    ends = [
-        (F.struct("doc_id", F.col("begin").alias("at")), True), (F.col("before"), True),
-        (F.struct("doc_id", F.col("end").alias("at")), False), (F.col("after"), False),
-    ]
-    wanted = spans.select(F.explode(F.array(*[
-        F.struct(p["doc_id"].alias("doc_id"), p["at"].cast("int").alias("at"), F.lit(left).alias("left"))
-        for p, left in ends
-    ])).alias("p")).select("p.*")
-    around = stored(surroundings(docs, wanted))
-    out = spans
-    for name, (place, left) in zip(("own_left", "near_left", "own_right", "near_right"), ends):
-        side = around.filter(F.col("left") == left).select(
-            F.struct("doc_id", "at").alias(f"{name}_place"), F.struct("words", "edges").alias(name)
-        )
-        out = out.withColumn("place", F.struct(
-            place["doc_id"].alias("doc_id"), place["at"].cast("int").alias("at")))
-        out = out.join(side, out["place"] == side[f"{name}_place"]).drop("place", f"{name}_place")
-    more_left = _common(F.col("own_left.words"), F.col("near_left.words"))
-    more_right = _common(F.col("own_right.words"), F.col("near_right.words"))
-    return out.select(
-        "doc_id",
-        F.get("own_left.edges", more_left).alias("start"),
-        F.get("own_right.edges", more_right).alias("end"),
-        (F.col("end") - F.col("begin") + more_left + more_right).alias("n_words"),
-        F.col("before.doc_id").alias("other_id"),
-    ).filter(F.col("n_words") >= shortest)
+    if shortest < HEAD:
+        raise ValueError(f"passages have at least {HEAD} words")
+    docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    heads = stored(shared_heads(docs, shortest))
+    windows = candidate_windows(docs.join(heads, "doc_id"), shortest)
+    return joined_spans(shared_by_documents(windows))
 
 
 def passages_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
