@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that hold a bit for each language.
 
-One Bloom filter per language, stored bit-sliced: slot ``i`` of the table is an
-integer whose bit ``l`` is slot ``i`` of language ``l``'s filter. Looking up an
+One Bloom filter per language, stored bit-sliced: slot ``i`` of the table is a row
+of bits whose bit ``l`` is slot ``i`` of language ``l``'s filter. Looking up an
 n-gram's slots and intersecting them gives all languages that contain it. A
 text's hits are counted per language, what that language's filter would hit by
 chance is taken off, and the language with the largest share is predicted.
@@ -32,7 +32,6 @@ MIN_DOCUMENTS = 2
 #: so that passages quoted from another language teach nothing.
 MIN_PART = 0.05
 FOLDS, HELD_OUT = 4, 2
-MAX_LANGUAGES = 63
 #: Texts of which a smaller share of n-grams is known are in no learnt language.
 LEAST_KNOWN = 0.2
 
@@ -66,7 +65,7 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``table[slot]`` has bit ``l`` set where language ``l``'s filter has that slot set."""
+    """``table[l // 64, slot]`` has bit ``l % 64`` set where language ``l``'s filter has that slot set."""
 
     languages: tuple[str, ...]
     table: np.ndarray
@@ -75,30 +74,31 @@ class LanguageFilters:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
         languages = tuple(sorted(grams))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"at most {MAX_LANGUAGES} languages fit one mask")
-        table = np.zeros(1 << SLOT_BITS, _U)
+        table = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), _U)
         fill = []
-        for bit, language in enumerate(languages):
-            one = _U(1 << bit)
+        for n, language in enumerate(languages):
+            part, one = table[n // 64], _U(1 << n % 64)
             for slots in _slots(grams[language]):
-                table[slots] |= one
-            fill.append(np.count_nonzero(table & one) / len(table))
+                part[slots] |= one
+            fill.append(np.count_nonzero(part & one) / len(part))
         return cls(languages, table, np.array(fill) ** HASHES)
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows x languages: share of each row's n-grams in the language, chance hits taken off."""
         hashes, row = gram_hashes(data, offsets)
         first, second, *rest = _slots(hashes)
-        held = self.table[first] & self.table[second]
-        for slots in rest:
-            held &= self.table[slots]
         rows = len(offsets) - 1
         total = np.maximum(np.bincount(row, minlength=rows), 1)
-        found = np.stack([
-            np.bincount(row[(held >> _U(bit)) & _U(1) == 1], minlength=rows)
-            for bit in range(len(self.languages))
-        ], axis=1)
+        counts = []
+        for part in self.table:
+            held = part[first] & part[second]
+            for slots in rest:
+                held &= part[slots]
+            counts += [
+                np.bincount(row[(held >> _U(bit)) & _U(1) == 1], minlength=rows)
+                for bit in range(min(64, len(self.languages) - len(counts)))
+            ]
+        found = np.stack(counts, axis=1)
         return np.clip((found / total[:, None] - self.chance) / (1 - self.chance), 0, 1)
 
 
@@ -112,7 +112,7 @@ def learn_filters(
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return LanguageFilters((), np.zeros(1 << SLOT_BITS, _U), np.zeros(0))
+        return LanguageFilters.build({})
     chance = F.create_map(
         *[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))]
     )
@@ -141,9 +141,13 @@ def learn_filters(
         .filter((F.col("n") >= MIN_DOCUMENTS) & (F.col("n") >= MIN_PART * F.col("most")))
         .select("lang", "gram").toArrow()
     )
-    lang = np.array(grams["lang"].to_pylist(), dtype=object)
-    gram = grams["gram"].to_numpy().view(_U)
-    return LanguageFilters.build({name: gram[lang == name] for name in counts})
+    lang = pa.concat_arrays(grams["lang"].chunks or [pa.array([], pa.string())]).dictionary_encode()
+    codes = lang.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    gram = grams["gram"].to_numpy().view(_U)[order]
+    parts = np.split(gram, np.searchsorted(codes[order], np.arange(1, len(lang.dictionary))))
+    learnt = dict(zip(lang.dictionary.to_pylist(), parts))
+    return LanguageFilters.build({name: learnt.get(name, gram[:0]) for name in counts})
 
 
 def has_letter(text: str | None) -> bool:
