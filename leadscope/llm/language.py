@@ -83,12 +83,15 @@ class LanguageFilters:
             fill.append(np.count_nonzero(part & one) / len(part))
         return cls(languages, table, np.array(fill) ** HASHES)
 
-    def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows x languages: share of each row's n-grams in the language, chance hits taken off."""
+    def shares(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows x languages: share of each row's n-grams in the language, chance hits taken off.
+
+        Also how many n-grams each row has.
+        """
         hashes, row = gram_hashes(data, offsets)
         first, second, *rest = _slots(hashes)
         rows = len(offsets) - 1
-        total = np.maximum(np.bincount(row, minlength=rows), 1)
+        total = np.bincount(row, minlength=rows)
         counts = []
         for part in self.table:
             held = part[first] & part[second]
@@ -99,7 +102,8 @@ class LanguageFilters:
                 for bit in range(min(64, len(self.languages) - len(counts)))
             ]
         found = np.stack(counts, axis=1)
-        return np.clip((found / total[:, None] - self.chance) / (1 - self.chance), 0, 1)
+        part = found / np.maximum(total, 1)[:, None]
+        return np.clip((part - self.chance) / (1 - self.chance), 0, 1), total
 
 
 def learn_filters(
@@ -155,32 +159,34 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _predicted(texts: pa.Array, model: LanguageFilters) -> tuple[list[str], list[float]]:
-    """Language and score of each text of a column."""
-    names, scores = [], []
+def _predicted(texts: pa.Array, model: LanguageFilters) -> tuple[list[str], list[float], list[int]]:
+    """Language, score and number of n-grams of each text of a column; -1 n-grams without a letter."""
+    names, scores, sizes = [], [], []
     for start, data, offsets in text_chunks(texts):
         rows = range(start, start + len(offsets) - 1)
-        share = model.shares(data, offsets) if model.languages else None
+        share, total = model.shares(data, offsets) if model.languages else (None, None)
         for row in rows:
             known = share is not None and has_letter(texts[row].as_py())
+            sizes.append(int(total[row - start]) if known else -1)
+            known = known and sizes[-1] > 0
             best = int(share[row - start].argmax()) if known else -1
             names.append(model.languages[best] if known else UNKNOWN)
             scores.append(float(share[row - start, best]) if known else 0.0)
-    return names, scores
+    return names, scores, sizes
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, from 0 to 1, of every document.
 
     The score is the share of the text's n-grams that the language knows. A null
-    text, or one without a letter, is ``und`` with score 0; so is every text if
-    nothing was learnt. Equal shares go to the first language by name.
+    text, or one without a letter or too short for an n-gram, is ``und`` with score 0;
+    so is every text if nothing was learnt. Equal shares go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = _predicted(batch["text"], shared.value)
+            names, scores, _ = _predicted(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],
@@ -196,14 +202,16 @@ def keep_known_languages(
 ) -> DataFrame:
     """``docs`` without texts that have no letter or are in none of the learnt languages.
 
-    Rows are filtered where they are read; all columns stay as they were.
+    Texts with letters but so few n-grams that a single one would decide stay. Rows
+    are filtered where they are read; all columns stay as they were.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, scores = _predicted(batch["text"], shared.value)
-            yield batch.filter(pa.array([score >= least for score in scores], pa.bool_()))
+            _, scores, sizes = _predicted(batch["text"], shared.value)
+            kept = [score >= least or 0 <= size * least < 1 for score, size in zip(scores, sizes)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
