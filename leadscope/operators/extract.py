@@ -2,8 +2,8 @@
 attributes, partner counts and municipality names.
 
 Shuffle layout: the selected sites, the companies and the partner counts all
-meet on ``cnpj_basico``. Partner rows are reduced to one count per root
-*before* they meet the sites (aggregate before join), with map-side partial
+meet on ``cnpj_basico``. Partner rows are first restricted to the selected roots, then
+reduced to one count per root *before* they meet the sites, with map-side partial
 aggregation, so a root with a huge partner list never lands whole in one task.
 The target geography is a small dimension, which the planner broadcasts by its size.
 """
@@ -140,8 +140,8 @@ def extract_companies(
     With ``dim=None`` there is no regional filter (every active head office of
     the country) and ``municipio_nome`` is null.
 
-    Sites are filtered at the scan and read once; the joins on the root restrict
-    companies and partner counts to them, by whatever strategy the planner picks.
+    For a region, the selected roots (a second scan, of four site columns) restrict the
+    partners before these are counted, so the rest of the country is never shuffled.
     """
     sel = head_offices(scan_sites(sites), p).drop("matriz_filial")
     if dim is not None:
@@ -149,6 +149,9 @@ def extract_companies(
         sel = sel.join(
             codes, normalize_municipality_code(sel["municipio"]) == codes[_CODE], "inner"
         ).drop(_CODE)
+        partners = semi_join_selected_roots(
+            partners, distinct_roots(filter_region_head_offices(sites, dim, p))
+        )
     else:
         sel = sel.withColumn("municipio_nome", F.lit(None).cast("string"))
     comp = exclude_legal_forms(scan_companies(companies), p)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope.functions import rules, sectors
@@ -56,14 +56,22 @@ def top_sectors(totals: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _sector_order() -> list[Column]:
+    return [F.desc("n_empresas"), F.asc("municipio_nome"), F.asc("secao_nome")]
+
+
 def sector_ranking(census: DataFrame) -> DataFrame:
     """Municipality x sector census rows with their place across all municipalities."""
     return small_position(
-        census.select("municipio_nome", "secao_nome", "n_empresas", "ano_referencia"),
-        [F.desc("n_empresas"), F.asc("municipio_nome"), F.asc("secao_nome")],
+        census.select("municipio_nome", "secao_nome", "n_empresas", "ano_referencia"), _sector_order()
     )
 
 
+def in_sector_order(census: DataFrame) -> DataFrame:
+    """Municipality x sector census rows, largest first."""
+    return census.orderBy(*_sector_order())
+
+
 def round_half_even(x, digits: int):
     """pandas-style rounding: scale, round half to even, unscale."""
     scale = 10.0 ** digits
@@ -123,14 +131,23 @@ def executive_totals(tam: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack(2, {parts}) as ({cols})")
 
 
+def _with_group_total(tam: DataFrame) -> DataFrame:
+    total = F.sum("quantidade").over(Window.partitionBy("municipio_nome")).cast("long")
+    return tam.withColumn("total_municipio", total)
+
+
+def _group_order() -> list[Column]:
+    return [F.desc("total_municipio"), F.asc("municipio_nome"), F.asc("segmento")]
+
+
 def order_by_group_total(tam: DataFrame) -> DataFrame:
     """Market rows with their municipality total and place (total desc, name, segment)."""
-    with_total = tam.withColumn(
-        "total_municipio", F.sum("quantidade").over(Window.partitionBy("municipio_nome")).cast("long")
-    )
-    return small_position(
-        with_total, [F.desc("total_municipio"), F.asc("municipio_nome"), F.asc("segmento")]
-    )
+    return small_position(_with_group_total(tam), _group_order())
+
+
+def in_group_order(tam: DataFrame) -> DataFrame:
+    """Market rows, municipalities with the most companies first."""
+    return _with_group_total(tam).orderBy(*_group_order()).drop("total_municipio")
 
 
 def ltv_by_sector(scored: DataFrame, p: Params) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.session import cut_lineage
+from leadscope.sources.registry import scan_partners
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +104,7 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
         links.unpersist()
         raise NotConvergedError(f"partner groups still changing after {max_rounds} rounds")
     links.unpersist()
-    roots = partners.select("cnpj_basico").distinct()
+    roots = scan_partners(partners).distinct()
     labels = roots.join(labels, "cnpj_basico", "left").select(
         "cnpj_basico", F.coalesce(F.col("grupo"), F.col("cnpj_basico")).alias("grupo")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadscope import schemas
@@ -63,12 +63,18 @@ def score_distribution_view(scored: DataFrame) -> DataFrame:
     return scored.select(*schemas.SCORE_DISTRIBUTION_COLUMNS)
 
 
+def _lead_order() -> list[Column]:
+    return [F.desc("score"), F.asc("cnpj_basico")]
+
+
+def in_lead_order(leads: DataFrame) -> DataFrame:
+    """``leads`` sorted by score, highest first, then by root."""
+    return leads.orderBy(*_lead_order())
+
+
 def leads_by_score(leads: DataFrame) -> DataFrame:
     """Each lead's 1-based place by score descending, then root ascending."""
-    return global_position(
-        leads.select("cnpj_basico", "score"),
-        [F.desc("score"), F.asc("cnpj_basico")],
-    )
+    return global_position(leads.select("cnpj_basico", "score"), _lead_order())
 
 
 # Label order of the distribution report, hottest first:

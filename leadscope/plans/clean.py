@@ -12,7 +12,7 @@ from leadscope.params import DEFAULT_PARAMS, Params
 from leadscope.plans import sqltext as q
 from leadscope.plans.extract import EXCLUDED, EXTRACT_CTES
 from leadscope.plans.pipeline import Pipeline
-from leadscope.plans.stages import run_segmented
+from leadscope.plans.stages import run_clean, run_segmented
 from leadscope.session import output_root
 from leadscope.sources.registry import Registry
 
@@ -108,7 +108,8 @@ def drop_unused_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_companies(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
-    return Pipeline(spark, source_dir, params).cleaned
+    """The cleaned extract; its report of rows loaded, kept and discarded is written."""
+    return run_clean(Pipeline(spark, source_dir, params), output_root(spark, "clean_companies"))
 
 
 def cleaning_row_counts(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:

@@ -11,15 +11,21 @@ from leadscope.plans import sqltext as q
 from leadscope.plans.pipeline import Pipeline
 from leadscope.session import output_root
 from leadscope.sources import registry as src
-from leadscope.sources.marts import read_table, write_table
+from leadscope.sources.marts import publish, read_table, write_table
 
 EXTRACT_TABLE = "empresas_raw"
+SELECTED_COMPANIES, SELECTED_PARTNERS = "empresas", "socios"
 
 
 def registry_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Site rows with the extract's column names (company and partner
-    projections: ``leadscope.sources.registry.scan_companies`` / ``scan_partners``)."""
-    return src.scan_sites(src.Registry(spark, source_dir).sites)
+    """Site rows with the extract's column names."""
+    return scan_registry(spark, source_dir)[0]
+
+
+def scan_registry(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The columns that an extract needs of the sites, companies and partners, as text."""
+    r = src.Registry(spark, source_dir)
+    return src.scan_sites(r.sites), src.scan_companies(r.companies), src.scan_partners(r.partners)
 
 
 def municipality_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +68,11 @@ def selected_companies_and_partners(
 def semi_join_selected_roots(
     spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS
 ) -> DataFrame:
-    return selected_companies_and_partners(spark, source_dir, params)[0]
+    """Write the selected roots' companies and partners together; return the companies."""
+    companies, partners = selected_companies_and_partners(spark, source_dir, params)
+    out = output_root(spark, "semi_join_selected_roots")
+    publish({SELECTED_COMPANIES: companies, SELECTED_PARTNERS: partners}, out)
+    return read_table(spark, out, SELECTED_COMPANIES)
 
 
 def join_sites_companies(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:

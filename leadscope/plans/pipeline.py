@@ -56,7 +56,7 @@ class Pipeline:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return clean.clean_companies(self.extract, self.params).select(*schemas.CLEAN_COLUMNS)
+        return clean.clean_companies(self.extract, self.params)
 
     @cached_property
     def segmented(self) -> DataFrame:

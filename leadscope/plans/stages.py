@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from leadscope.operators import clean, quality, score, segment
 from leadscope.operators import market
+from leadscope.params import Params
 from leadscope.plans.pipeline import Pipeline
-from leadscope.sources.csv import csv_sink
 from leadscope.sources.marts import publish_marts, read_table, write_table
 
 EXTRACT = "empresas_raw"
@@ -23,7 +23,6 @@ SCORED = "work/scored"
 CLEANING_COUNTS = "reports/cleaning_row_counts"
 ACTIVE_SUMMARY = "reports/segment_summary"
 MARTS = "marts"
-CSV_EXPORTS = "csv"
 FINDINGS = "findings"
 
 
@@ -78,27 +77,48 @@ def run_segmented(pipe: Pipeline, out: str, with_census: bool = True) -> DataFra
     return seg
 
 
-def run_score_and_publish(
-    pipe: Pipeline, out: str, relevant_sectors: DataFrame | None = None, csv_exports: bool = True
-) -> DataFrame:
-    """Score once, then publish the four marts from the stored scored rows."""
+def run_clean(pipe: Pipeline, out: str) -> DataFrame:
+    """The cleaned extract, with the rows that cleaning loaded, kept and discarded."""
     if not pipe.extract_is_stored:
         pipe = from_stored_extract(pipe, out)
-    scored = write_and_read(pipe.scored, f"{out}/{SCORED}")
-    p = pipe.params
-    sectors = relevant_sectors if relevant_sectors is not None else pipe.relevant_sectors
+    write_table(clean.cleaning_row_counts(pipe.extract, pipe.params), f"{out}/{CLEANING_COUNTS}")
+    return pipe.cleaned
+
+
+def reports(scored: DataFrame, sectors: DataFrame, p: Params) -> tuple[dict, dict]:
+    """The four reporting tables of a run, and its four dashboard files in their order."""
+    leads, tam = score.qualified_leads(scored, p), market.tam_by_municipality(scored, p)
     tables = {
-        "leads_qualificados": score.qualified_leads(scored, p),
-        "tam_por_municipio": market.tam_by_municipality(scored, p),
+        "leads_qualificados": leads,
+        "tam_por_municipio": tam,
         "setores_ranking": market.sector_ranking(sectors),
         "distribuicao_score": score.score_distribution_view(scored),
     }
-    publish_marts(tables, f"{out}/{MARTS}").collect()
-    spark = scored.sparkSession
-    if csv_exports:
-        for name in ("leads_qualificados", "tam_por_municipio", "setores_ranking"):
-            csv_sink(read_table(spark, f"{out}/{MARTS}/{name}"), f"{out}/{CSV_EXPORTS}/{name}")
-    return read_table(spark, f"{out}/{MARTS}/leads_qualificados")
+    files = {
+        "leads_qualificados": score.in_lead_order(leads),
+        "tam_por_municipio": market.in_group_order(tam),
+        "setores_ranking": market.in_sector_order(sectors),
+        "distribuicao_score": scored,
+    }
+    return tables, files
+
+
+def store_scored(pipe: Pipeline, out: str) -> tuple[Pipeline, DataFrame]:
+    """The scored rows, computed once and stored, and the pipeline with its stored extract."""
+    if not pipe.extract_is_stored:
+        pipe = from_stored_extract(pipe, out)
+    return pipe, write_and_read(pipe.scored, f"{out}/{SCORED}")
+
+
+def run_score_and_publish(
+    pipe: Pipeline, out: str, relevant_sectors: DataFrame | None = None, with_files: bool = True
+) -> DataFrame:
+    """Score once, then publish the four marts and the dashboard files in one step."""
+    pipe, scored = store_scored(pipe, out)
+    sectors = pipe.relevant_sectors if relevant_sectors is None else relevant_sectors
+    tables, files = reports(scored, sectors, pipe.params)
+    publish_marts(tables, f"{out}/{MARTS}", files if with_files else None)
+    return read_table(pipe.spark, f"{out}/{MARTS}", "leads_qualificados")
 
 
 def run_validate(pipe: Pipeline, out: str, segmented: DataFrame, leads: DataFrame) -> DataFrame:

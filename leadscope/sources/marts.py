@@ -1,13 +1,15 @@
-"""Parquet stage tables and the reporting marts."""
+"""Parquet stage tables, and the reporting marts with their dashboard files."""
 
 from __future__ import annotations
 
-import time
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadscope.sources.csv import write_csv
+from leadscope.sources.versions import complete, latest_version, new_version
+
 # The four reporting tables and what each holds.
 MART_TABLES = (
     "leads_qualificados",   # one best qualified row per company root
@@ -15,71 +17,71 @@ MART_TABLES = (
     "setores_ranking",      # census rows ranked across municipalities
     "distribuicao_score",   # twelve-column projection of every scored row
 )
-_COMPLETE = "_complete"
 AGGREGATE_TABLES = ("tam_por_municipio", "setores_ranking")
+#: Folder of the dashboard files within a version of the marts.
+FILES = "csv"
 
 
-def _write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version below ``path``, not yet visible to readers."""
-    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Replace the table at ``path`` in one step; return the version written."""
+    version = new_version(path)
     if partition_by:
         # Tasks of even size: a large state is split, small ones share a task.
         df = df.hint("rebalance", *partition_by)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(version)
+    complete(df.sparkSession, version)
     return version
 
 
-def _show(spark: SparkSession, versions: list[str]) -> None:
-    """Mark finished versions, which makes them the ones that readers get."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    for version in versions:
-        marker = jvm.org.apache.hadoop.fs.Path(f"{version}/{_COMPLETE}")
-        marker.getFileSystem(conf).create(marker).close()
+def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """The latest complete table at ``path``, or the table ``name`` of those published there."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(f"{version}/{name}" if name else version)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``.
+def publish(tables: dict[str, DataFrame], target: str, files: dict[str, DataFrame] | None = None) -> None:
+    """Replace all tables, and all CSV ``files``, under ``target`` in one step.
 
-    The rows go to a version of their own, which readers get once it is complete. A
-    write that fails leaves the table as it was, and results read from earlier
-    versions stay readable; old versions are removed by whoever owns the folder.
+    Readers see the last run's until everything is written, so what they read is
+    always from one run.
     """
-    _show(df.sparkSession, [_write_version(df, path, partition_by)])
+    spark = next(iter((tables | (files or {})).values())).sparkSession
+    version = new_version(target)
+    for name, df in tables.items():
+        df.write.parquet(f"{version}/{name}")
+    for name, df in (files or {}).items():
+        write_csv(df, f"{version}/{FILES}/{name}", byte_order_mark=True)
+    complete(spark, version)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of the table at ``path``."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/{_COMPLETE}")
-    markers = pattern.getFileSystem(conf).globStatus(pattern) or []
-    versions = [m.getPath().getParent().toString() for m in markers]
-    if not versions:
-        raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(max(versions))
+def dashboard_file(spark: SparkSession, target: str, name: str) -> str:
+    """Folder of the CSV files ``name`` that were published last under ``target``."""
+    version = latest_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"nothing published at {target}")
+    return f"{version}/{FILES}/{name}"
 
 
-def publish_marts(tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Replace each reporting table under ``target``; return (table_name, row_count).
+def mart_counts(spark: SparkSession, target: str) -> DataFrame:
+    """(table_name, row_count) of the reporting tables as they stand under ``target``."""
+    return reduce(DataFrame.unionByName, (
+        read_table(spark, target, name).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in MART_TABLES
+    ))
 
-    The tables change together, after all are written, so they come from one run.
-    The counts are read back from what was written.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    _show(spark, [_write_version(tables[name], f"{target}/{name}") for name in MART_TABLES])
-    counts = []
-    for name in MART_TABLES:
-        counts.append(
-            read_table(spark, f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+def publish_marts(
+    tables: dict[str, DataFrame], target: str, files: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Replace the four reporting tables, and any dashboard files, together; return the counts read back."""
+    publish({name: tables[name] for name in MART_TABLES}, target, files)
+    return mart_counts(next(iter(tables.values())).sparkSession, target)
 
 
 def publish_aggregates(spark: SparkSession, source: str, target: str) -> None:
     """Copy the market-size and census-ranking tables from ``source`` to ``target``."""
-    for name in AGGREGATE_TABLES:
-        write_table(read_table(spark, f"{source}/{name}"), f"{target}/{name}")
+    publish({name: read_table(spark, source, name) for name in AGGREGATE_TABLES}, target)

@@ -80,7 +80,7 @@ def scan_companies(companies: DataFrame) -> DataFrame:
 
 
 def scan_partners(partners: DataFrame) -> DataFrame:
-    """Only the partner key is read."""
+    """One row per partner row, with the company root only."""
     return partners.select("cnpj_basico")
 
 

@@ -21,6 +21,10 @@ from leadscope import schemas
 from leadscope.operators.employment import monthly_balance, target_movements
 from leadscope.params import DEFAULT_PARAMS, Params
 from leadscope.sources.marts import write_table
+from leadscope.sources.versions import remove_version
+
+#: Versions of the balance that a running stream leaves in place.
+KEPT_VERSIONS = 2
 
 
 def balance_stream(
@@ -44,8 +48,13 @@ def balance_stream(
     moves = reader.parquet(landing_dir)
     balance = monthly_balance(target_movements(moves, dim, params))
 
+    written: list[str] = []
+
     def replace_table(batch: DataFrame, _epoch: int) -> None:
-        write_table(batch, output_path)
+        written.append(write_table(batch, output_path))
+        # Readers may still hold the version before; older ones of this run go.
+        while len(written) > KEPT_VERSIONS:
+            remove_version(batch.sparkSession, written.pop(0))
 
     writer = (
         balance.writeStream.outputMode("complete")

@@ -95,4 +95,22 @@ def test_marts_change_together(spark, scratch):
     bad = good | {MART_TABLES[-1]: spark.range(4).selectExpr("raise_error('made to fail') AS id")}
     with pytest.raises(Exception, match="made to fail"):
         publish_marts({name: df.limit(1) for name, df in good.items()} | {MART_TABLES[-1]: bad[MART_TABLES[-1]]}, scratch)
-    assert [read_table(spark, f"{scratch}/{name}").count() for name in MART_TABLES] == [2] * 4
+    assert [read_table(spark, scratch, name).count() for name in MART_TABLES] == [2] * 4
+
+
+def test_failed_csv_write_keeps_the_last_output(spark, scratch):
+    path = os.path.join(scratch, "kept")
+    csv_io.csv_sink(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        csv_io.csv_sink(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) AS id"), path)
+    assert csv_io.csv_scan_strings(spark, path).count() == 3
+
+
+def test_csv_lines_keep_their_order_over_files(spark, scratch):
+    path = os.path.join(scratch, "ordered")
+    made = spark.range(5000).selectExpr("(id * 7919) % 5000 AS n", "'a\nb' AS two_lines").repartition(6)
+    written = csv_io.csv_sink(made.repartitionByRange(5, "n").sortWithinPartitions("n"), path, byte_order_mark=True)
+    assert len([f for f in os.listdir(written.removeprefix("file:")) if f.endswith(".csv")]) == 5
+    read = csv_io.csv_scan_in_order(spark, path)
+    assert read.columns == ["n", "two_lines", "posicao"]
+    assert sorted((r.posicao, int(r.n)) for r in read.collect()) == [(n + 1, n) for n in range(5000)]
