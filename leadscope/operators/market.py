@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadscope.functions import rules, sectors
+from leadscope import taxonomy
+from leadscope.functions import codes, rules, sectors
 from leadscope.operators.ordering import small_position
 from leadscope.params import Params
 
@@ -184,3 +185,59 @@ def companies_by_size(segmented: DataFrame) -> DataFrame:
         .groupBy("municipio_nome", "porte_empresa")
         .agg(F.count(F.lit(1)).alias("quantidade"))
     )
+
+
+def hot_leads_by_state(scored: DataFrame, p: Params) -> DataFrame:
+    """Scored rows, hot leads and the hot leads' value per state and sector of interest."""
+    hot = F.col("score_label") == F.lit(rules.HOT_LEAD)
+    value = F.when(hot, rules.lifetime_value("segmento", p)).otherwise(0)
+    return (
+        scored.filter(F.col("setor_nome") != taxonomy.OTHER)
+        .groupBy("uf", "setor_nome")
+        .agg(
+            F.count(F.lit(1)).alias("empresas"), F.count_if(hot).alias("hot_leads"),
+            F.sum(value).alias("ltv_hot_leads"),
+        )
+    )
+
+
+def company_survival_by_year(sites: DataFrame, p: Params) -> DataFrame:
+    """Openings per year and section, and the percentage still open after so many years.
+
+    All head offices count, whatever their status. Companies closed on an unknown day or
+    before they opened count as openings only. A percentage is null until the youngest
+    company of its year is old enough to be judged.
+    """
+    opened = codes.parse_opening_date("data_inicio_atividades")
+    closed = codes.strip_blanks("situacao_cadastral").eqNullSafe(p.closed_status)
+    rows = (
+        sites.filter(F.col("matriz_filial") == p.head_office_flag)
+        .select("cnpj", "cnae_fiscal", "situacao_cadastral", "data_inicio_atividades", "data_situacao_cadastral")
+        .distinct()
+        .select(
+            F.year(opened).alias("ano"),
+            sectors.cnae_section("cnae_fiscal").alias("secao_cnae"),
+            opened.alias("_opened"),
+            closed.alias("_closed"),
+            F.datediff(codes.parse_opening_date("data_situacao_cadastral"), opened).alias("_days"),
+        )
+        .filter(F.col("_opened") <= F.lit(p.as_of))
+    )
+    judged = ~F.col("_closed") | (F.col("_days") >= 0)
+    totals = rows.groupBy("ano", "secao_cnae").agg(
+        F.count(F.lit(1)).alias("aberturas"),
+        F.count_if(judged).alias("_judged"),
+        *(
+            F.count_if(judged & (~F.col("_closed") | (F.col("_days") > 365 * n))).alias(f"_open_{n}")
+            for n in p.survival_years
+        ),
+    )
+    age = F.datediff(F.lit(p.as_of), F.make_date("ano", F.lit(12), F.lit(31)))
+    return totals.select(
+        "ano", "secao_cnae", "aberturas",
+        *(
+            F.when(age >= 365 * n, F.try_divide(F.col(f"_open_{n}") * 100.0, F.col("_judged").cast("double")))
+            .alias(f"sobrevivencia_{n}")
+            for n in p.survival_years
+        ),
+    )

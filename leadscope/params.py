@@ -24,6 +24,7 @@ class Params:
     # Extraction: the raw status and head-office flag compared exactly.
     extract_status: str = "02"
     head_office_flag: str = "1"
+    closed_status: str = "08"
     # Spellings of an active registration status after stripping (and upper-casing
     # for segmentation).
     active_statuses: tuple[str, ...] = ("02", "2", "ATIVA", "ACTIVE")
@@ -46,6 +47,10 @@ class Params:
     census_year: str = "2026"
     segment_share_bounds: tuple[float, float] = (2.0, 25.0)
     as_of: dt.date = dt.date(2026, 5, 1)
+    # Date of the snapshot before, which a month's changes are measured from.
+    previous_as_of: dt.date = dt.date(2026, 4, 1)
+    # Years after which the survival of a year's openings is measured, 365 days each.
+    survival_years: tuple[int, ...] = (1, 3, 5)
     top_sectors_k: int = 10
     top_hot_leads_k: int = 100
 

@@ -15,6 +15,7 @@ from leadscope.plans.clean import CLEAN_CTES
 from leadscope.plans.stages import CENSUS, RELEVANT_SECTORS
 from leadscope.session import output_root
 from leadscope.sources.marts import read_table, write_table
+from leadscope.sources.registry import Registry
 from leadscope.operators import clean as clean_ops
 
 NATIONAL_SEGMENTED = "empresas_segmentadas_nacional"
@@ -90,6 +91,16 @@ def national_tam_by_state(spark: SparkSession, source_dir: str, params: Params =
     return ops.tam_by(coded, ["uf", "municipio", "segmento"], params)
 
 
+def hot_leads_by_state(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Hot leads and their value per state and sector of interest, for the whole country."""
+    return ops.hot_leads_by_state(Pipeline(spark, source_dir, params, regional=False).scored, params)
+
+
+def company_survival_by_year(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Openings per year and section over the whole registry, and the share that survived."""
+    return ops.company_survival_by_year(Registry(spark, source_dir).sites, params)
+
+
 # ----------------------------------------------------------------- reference SQL
 
 _TAM_SELECT = f"""
@@ -172,3 +183,29 @@ _NATIONAL_SCORED = SCORE_CTES.replace(EXTRACT_CTES, _NATIONAL_EXTRACT)
 NATIONAL_TAM_BY_STATE_SQL = f"""WITH {_NATIONAL_SCORED}
 SELECT uf, {q.norm_code('municipio')} AS municipio, segmento, {_TAM_SELECT}
 FROM scored WHERE uf IS NOT NULL AND segmento IS NOT NULL GROUP BY 1, 2, 3"""
+
+HOT_LEADS_BY_STATE_SQL = f"""WITH {_NATIONAL_SCORED}
+SELECT uf, setor_nome, count(*) AS empresas, count(*) FILTER (WHERE score_label = 'Hot Lead') AS hot_leads,
+       CAST(coalesce(sum({q.ltv('segmento')}) FILTER (WHERE score_label = 'Hot Lead'), 0) AS BIGINT) AS ltv_hot_leads
+FROM scored WHERE setor_nome <> 'Outros' GROUP BY 1, 2"""
+
+
+def _survival(years: int) -> str:
+    return f"""CASE WHEN DATE '{DEFAULT_PARAMS.as_of}' - make_date(ano, 12, 31) >= {365 * years} THEN
+         100.0 * count(*) FILTER (WHERE judged AND (NOT closed OR days > {365 * years}))
+         / nullif(count(*) FILTER (WHERE judged), 0) END AS sobrevivencia_{years}"""
+
+
+COMPANY_SURVIVAL_BY_YEAR_SQL = f"""
+WITH offices AS (
+  SELECT cnae_fiscal, coalesce({q.strip('situacao_cadastral')} = '08', false) AS closed,
+         {q.opening_date('data_inicio_atividades')} AS opened, {q.opening_date('data_situacao_cadastral')} AS ended
+  FROM (SELECT DISTINCT * FROM estabelecimento) WHERE matriz_filial = '1'
+),
+aged AS (
+  SELECT CAST(year(opened) AS INTEGER) AS ano, {q.section('cnae_fiscal')} AS secao_cnae, closed, ended - opened AS days,
+         NOT closed OR coalesce(ended >= opened, false) AS judged
+  FROM offices WHERE opened <= DATE '{DEFAULT_PARAMS.as_of}'
+)
+SELECT ano, secao_cnae, count(*) AS aberturas, {_survival(1)}, {_survival(3)}, {_survival(5)}
+FROM aged GROUP BY ano, secao_cnae"""

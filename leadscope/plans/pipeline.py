@@ -22,7 +22,8 @@ class Pipeline:
     """Lazy stage plans of a run: registry snapshot + parameters.
 
     ``extract_table`` may replace the computed extract by one already written,
-    so later stages start from the stored stage output.
+    so later stages start from the stored stage output. ``age`` picks another
+    snapshot in the same folder (see ``Registry``).
     """
 
     def __init__(
@@ -33,9 +34,10 @@ class Pipeline:
         extract_table: DataFrame | None = None,
         segmented_table: DataFrame | None = None,
         regional: bool = True,
+        age: str = "",
     ):
         self.spark = spark
-        self.registry = Registry(spark, source_dir)
+        self.registry = Registry(spark, source_dir, age)
         self.params = params
         self._extract = extract_table
         self._segmented = segmented_table

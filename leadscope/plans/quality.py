@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadscope.operators import quality as ops
+from leadscope.operators import registry_checks
 from leadscope.params import DEFAULT_PARAMS, Params
+from leadscope.plans import sqltext as q
 from leadscope.plans.market import TAM_CTES
 from leadscope.plans.pipeline import Pipeline
 from leadscope.plans.stages import FINDINGS, from_stored_segmented
 from leadscope.session import output_root
 from leadscope.sources.marts import read_table, write_table
+from leadscope.sources.registry import Registry
 
 P = DEFAULT_PARAMS
 
@@ -42,6 +45,27 @@ def validate_outputs(spark: SparkSession, source_dir: str, params: Params = DEFA
     return read_table(spark, path)
 
 
+QUARANTINE, REGISTRY_REPORT = "quarantine", "registry_quality"
+REGISTRY_REPORT_SCHEMA = "tabela string, regra string, linhas long, falhas long"
+
+
+def registry_quality_report(spark: SparkSession, source_dir: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Test a raw snapshot before a refresh: set failing rows aside and count them per rule.
+
+    Every failing row goes to the quarantine table once for each rule that it breaks.
+    """
+    out = output_root(spark, "registry_quality_report")
+    checks = registry_checks.registry_checks(Registry(spark, source_dir), params)
+    failing, counts = registry_checks.quarantine(checks)
+    write_table(failing, f"{out}/{QUARANTINE}")
+    findings = []
+    for check, seen in zip(checks, counts):
+        found = seen.get
+        findings += [(check.table, name, found["linhas"], found[name]) for name in check.rules]
+    write_table(spark.createDataFrame(findings, REGISTRY_REPORT_SCHEMA), f"{out}/{REGISTRY_REPORT}")
+    return read_table(spark, f"{out}/{REGISTRY_REPORT}")
+
+
 # ----------------------------------------------------------------- reference SQL
 
 _LO, _HI = P.segment_share_bounds
@@ -98,3 +122,21 @@ SELECT 'overall', 'all', CAST(count(*) FILTER (WHERE status NOT IN ('within', 'p
        CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
        CASE WHEN count(*) FILTER (WHERE status NOT IN ('within', 'pass')) = 0 THEN 'pass' ELSE 'warning' END
 FROM allf"""
+
+
+def _rule(table: str, name: str, broken: str) -> str:
+    return f"""SELECT '{table}' AS tabela, '{name}' AS regra, count(*) AS linhas,
+       count(*) FILTER (WHERE {broken}) AS falhas FROM (SELECT DISTINCT * FROM {table})"""
+
+
+_NO_COMPANY = "cnpj_basico NOT IN (SELECT cnpj_basico FROM empresas)"
+_OPENING = q.opening_date("data_inicio_atividades")
+REGISTRY_QUALITY_REPORT_SQL = " UNION ALL ".join((
+    _rule("estabelecimento", "sem_empresa", _NO_COMPANY),
+    _rule("estabelecimento", "abertura_ilegivel", f"{_OPENING} IS NULL"),
+    _rule("estabelecimento", "abertura_futura", f"{_OPENING} > DATE '{P.as_of}'"),
+    _rule("estabelecimento", "sem_secao", f"{q.section('cnae_fiscal')} IS NULL"),
+    _rule("empresas", "sem_estabelecimento", "cnpj_basico NOT IN (SELECT cnpj_basico FROM estabelecimento)"),
+    _rule("empresas", "capital_ilegivel", f"{q.decimal('replace(capital_social, chr(44), chr(46))')} IS NULL"),
+    _rule("socios", "sem_empresa", _NO_COMPANY),
+))

@@ -57,6 +57,13 @@ MOVEMENTS = T.StructType(
     + [T.StructField("recebido_em", T.TimestampType(), True)]
 )
 
+# Movements of identified employers; ``cnpj`` is the hiring or dismissing site.
+IDENTIFIED_MOVEMENTS = T.StructType([
+    T.StructField("cnpj", T.StringType(), True),
+    T.StructField("competenciamov", _INT, True),
+    T.StructField("saldomovimentacao", _INT, True),
+])
+
 # Site columns carried into the regional extract, with the extract's names.
 EXTRACT_SITE_COLUMNS = (
     ("cnpj_basico", "cnpj_basico"),

@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from leadscope import schemas
 
 
+#: Ending of the tables of the snapshot before.
+PREVIOUS = "_anterior"
+
+
 class MissingTableError(FileNotFoundError):
     """A required input table does not exist."""
 
@@ -27,10 +31,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 class Registry:
-    """Lazy handles on the tables of one snapshot folder (``<dir>/<table>.parquet``)."""
+    """Lazy handles on the tables of one snapshot folder (``<dir>/<table>.parquet``).
+
+    ``age`` is the ending that sites, companies and partners of another snapshot have in
+    the same folder, such as ``PREVIOUS``; columns that snapshot lacks are null.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, age: str = ""):
         self.spark = spark
+        self.age = age
         self.source_dir = source_dir.rstrip("/")
 
     def path(self, table: str) -> str:
@@ -41,15 +50,15 @@ class Registry:
 
     @cached_property
     def sites(self) -> DataFrame:
-        return self._read("estabelecimento", schemas.SITES)
+        return self._read(f"estabelecimento{self.age}", schemas.SITES)
 
     @cached_property
     def companies(self) -> DataFrame:
-        return self._read("empresas", schemas.COMPANIES)
+        return self._read(f"empresas{self.age}", schemas.COMPANIES)
 
     @cached_property
     def partners(self) -> DataFrame:
-        return self._read("socios", schemas.PARTNERS)
+        return self._read(f"socios{self.age}", schemas.PARTNERS)
 
     @cached_property
     def municipalities(self) -> DataFrame:
@@ -67,6 +76,10 @@ class Registry:
     def movements(self) -> DataFrame:
         return self._read("movimentacao", schemas.MOVEMENTS)
 
+    @cached_property
+    def identified_movements(self) -> DataFrame:
+        return self._read("movimentacao_identificada", schemas.IDENTIFIED_MOVEMENTS)
+
 
 def scan_sites(sites: DataFrame) -> DataFrame:
     """The 17 site columns the extract reads, under the extract's names."""

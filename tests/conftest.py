@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "estabelecimento", "empresas", "socios", "movimentacao", "municipios_dim",
+    "estabelecimento", "empresas", "socios", "estabelecimento_anterior", "empresas_anterior",
+    "socios_anterior", "movimentacao", "movimentacao_identificada", "municipios_dim",
     "faixas_esperadas", "cempre_setores",
 )
 

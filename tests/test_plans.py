@@ -50,3 +50,10 @@ def test_partner_count_combines_map_side(pipe):
     from leadscope.operators.extract import partner_counts
     text = plan_text(partner_counts(pipe.registry.partners))
     assert "partial_count" in text
+
+
+def test_partners_are_restricted_before_they_are_counted(pipe):
+    tree = plan_text(pipe.extract).split("\n\n")[0].splitlines()  # from the last step to the first
+    semi = next(n for n, line in enumerate(tree) if "LeftSemi" in line)
+    above = [line for line in tree[:semi] if "HashAggregate" in line]
+    assert "HashAggregate" in tree[semi - 1] and len(above) >= 4  # distinct rows, then their count
