@@ -257,7 +257,7 @@ def _scan(docs: DataFrame, index: PassageIndex) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    return without(docs, stored(find_passages(docs, benchmark).select("doc_id").distinct()))
+    return without(docs, find_passages(docs, benchmark).select("doc_id").distinct())
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

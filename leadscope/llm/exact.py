@@ -88,7 +88,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """``docs`` with one document left of each group of equal texts."""
     groups = exact_duplicates(docs, id_col, text_col)
-    return without(docs, groups.filter(~F.col("kept")).select(id_col), id_col)
+    return without(docs, groups.filter(~F.col("kept")), id_col)
 
 
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

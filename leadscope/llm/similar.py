@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from leadscope.llm.components import connected_components
 from leadscope.llm.shingles import mix64, shingle_sets
-from leadscope.llm.tables import documents, stored, without
+from leadscope.llm.tables import among, documents, stored, without
 
 #: Texts, and shingles of all texts, that one block of a family holds at most.
 BLOCK_TEXTS = 256
@@ -350,7 +350,7 @@ def compare_sketches(families: DataFrame, described: DataFrame, percent: int) ->
         return linked_sketches(np.array(sizes), list(sketches), percent)
 
     members = in_blocks(families, BLOCK_SKETCHES, BLOCK_SKETCHED_SHINGLES)
-    sketches = described.select(F.col("doc_id").alias("first_id"), "set_id", "n_shingles", "sketch")
+    sketches = among(described, families.select("first_id")).select(F.col("doc_id").alias("first_id"), "set_id", "n_shingles", "sketch")
     members = members.join(sketches, ["first_id", "set_id"])
     return compare_families(members, "n_shingles sketch", read, roots)
 
@@ -358,7 +358,8 @@ def compare_sketches(families: DataFrame, described: DataFrame, percent: int) ->
 def compare_texts(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join exactly the similar sets of each family."""
     members = in_blocks(families, BLOCK_TEXTS, BLOCK_SHINGLES)
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id")
+    texts = among(docs.select("doc_id", "text"), families.select("first_id"))
+    texts = texts.withColumnRenamed("doc_id", "first_id").join(members, "first_id")
     return compare_families(
         texts, "text",
         lambda batch: shingle_sets(batch["text"], width),
@@ -389,7 +390,7 @@ def find_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     if large.isEmpty():
         return families
     again = families.join(large, "family", "left_semi").select("first_id")
-    texts = docs.join(again, docs["doc_id"] == again["first_id"], "left_semi")
+    texts = among(docs, again)
     return families.join(large, "family", "left_anti").select("set_id", "first_id", "size", "family") \
         .unionByName(families_of(texts, effort=REFINED_EFFORT))
 
@@ -429,7 +430,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document left, the smallest id, of each group of similar texts."""
     groups = similar_texts(docs, width, percent)
-    return without(docs, stored(groups.filter("component_id <> doc_id").select("doc_id")))
+    return without(docs, groups.filter("component_id <> doc_id"))
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 import leadscope
 from leadscope.session import shared_dir
 
+#: Ids, of eight bytes, that a join sends to every executor at most. Texts then stay in place.
+BROADCAST_IDS = 2_000_000
 _DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +53,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def _for_join(ids: DataFrame) -> DataFrame:
+    """``ids``, written and counted: few enough go to every executor, more are shuffled."""
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def without(docs: DataFrame, gone: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is not among ``gone``'s, columns unchanged."""
+    gone = _for_join(gone.select(id_col))
     return docs.join(gone, docs[id_col] == gone[id_col], "left_anti")
+
+
+def among(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is among those in the only column of ``ids``, columns unchanged."""
+    ids = _for_join(ids.toDF("wanted").distinct())
+    return docs.join(ids, docs[id_col] == ids["wanted"], "left_semi")
