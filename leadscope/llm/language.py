@@ -26,7 +26,7 @@ HASHES = 3
 UNKNOWN = "und"
 #: Documents a language's filter is learnt from, at most about this many.
 SAMPLE_PER_LANGUAGE = 1500
-#: An n-gram is kept for a language if this many of its sampled documents hold it.
+#: An n-gram is kept for a language if this many of its sampled documents hold it, or its only one.
 MIN_DOCUMENTS = 2
 #: ... and if they are at least this part of the documents that hold it in any one language,
 #: so that passages quoted from another language teach nothing.
@@ -65,14 +65,18 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``table[l // 64, slot]`` has bit ``l % 64`` set where language ``l``'s filter has that slot set."""
+    """``table[l // 64, slot]`` has bit ``l % 64`` set where language ``l``'s filter has that slot set.
+
+    ``usual`` is the language that most documents have, for texts that tell nothing.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
     chance: np.ndarray
+    usual: str
 
     @classmethod
-    def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
+    def build(cls, grams: dict[str, np.ndarray], usual: str = UNKNOWN) -> LanguageFilters:
         languages = tuple(sorted(grams))
         table = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), _U)
         fill = []
@@ -81,7 +85,7 @@ class LanguageFilters:
             for slots in _slots(grams[language]):
                 part[slots] |= one
             fill.append(np.count_nonzero(part & one) / len(part))
-        return cls(languages, table, np.array(fill) ** HASHES)
+        return cls(languages, table, np.array(fill) ** HASHES, usual)
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows x languages: share of each row's n-grams in the language, chance hits taken off.
@@ -122,6 +126,7 @@ def learn_filters(
     )
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     sample = known.filter(draw < chance[F.col("lang")])
+    drawn = sample.groupBy("lang").agg(F.least(F.count(F.lit(1)), F.lit(MIN_DOCUMENTS)).alias("enough"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +147,8 @@ def learn_filters(
         sample.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .withColumn("most", F.max("n").over(Window.partitionBy("gram")))
-        .filter((F.col("n") >= MIN_DOCUMENTS) & (F.col("n") >= MIN_PART * F.col("most")))
+        .join(drawn, "lang")
+        .filter((F.col("n") >= F.col("enough")) & (F.col("n") >= MIN_PART * F.col("most")))
         .select("lang", "gram").toArrow()
     )
     lang = pa.concat_arrays(grams["lang"].chunks or [pa.array([], pa.string())]).dictionary_encode()
@@ -151,7 +157,8 @@ def learn_filters(
     gram = grams["gram"].to_numpy().view(_U)[order]
     parts = np.split(gram, np.searchsorted(codes[order], np.arange(1, len(lang.dictionary))))
     learnt = dict(zip(lang.dictionary.to_pylist(), parts))
-    return LanguageFilters.build({name: learnt.get(name, gram[:0]) for name in counts})
+    usual = min(counts, key=lambda name: (-counts[name], name))
+    return LanguageFilters.build({name: learnt.get(name, gram[:0]) for name in counts}, usual)
 
 
 def has_letter(text: str | None) -> bool:
@@ -168,10 +175,10 @@ def _predicted(texts: pa.Array, model: LanguageFilters) -> tuple[list[str], list
         for row in rows:
             known = share is not None and has_letter(texts[row].as_py())
             sizes.append(int(total[row - start]) if known else -1)
-            known = known and sizes[-1] > 0
-            best = int(share[row - start].argmax()) if known else -1
-            names.append(model.languages[best] if known else UNKNOWN)
-            scores.append(float(share[row - start, best]) if known else 0.0)
+            told = known and sizes[-1] > 0
+            best = int(share[row - start].argmax()) if told else -1
+            names.append(model.languages[best] if told else model.usual if known else UNKNOWN)
+            scores.append(float(share[row - start, best]) if told else 0.0)
     return names, scores, sizes
 
 
@@ -179,8 +186,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, from 0 to 1, of every document.
 
     The score is the share of the text's n-grams that the language knows. A null
-    text, or one without a letter or too short for an n-gram, is ``und`` with score 0;
-    so is every text if nothing was learnt. Equal shares go to the first language by name.
+    text, or one without a letter, is ``und`` with score 0; so is every text if nothing
+    was learnt. A text with letters but too short for an n-gram gets the language that
+    most documents have, with score 0. Equal shares go to the first language by name.
+    Repeated rows each have a row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
