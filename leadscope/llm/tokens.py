@@ -19,7 +19,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 _END = "</w>"
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 100_000
 # White space to Python's str.split, but not to the tokenizer.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
