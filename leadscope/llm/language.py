@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.llm.shingles import mix64, text_chunks
-from leadscope.llm.tables import documents, fold
+from leadscope.llm.tables import documents, fold, without
 
 GRAM = 5
 SLOT_BITS = 21
@@ -211,18 +211,18 @@ def keep_known_languages(
 ) -> DataFrame:
     """``docs`` without texts that have no letter or are in none of the learnt languages.
 
-    Texts with letters but so few n-grams that a single one would decide stay. Rows
-    are filtered where they are read; all columns stay as they were.
+    Texts with letters but so few n-grams that a single one would decide stay, and so do
+    rows without an id. Repeated rows share their fate; all columns stay as they were.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, scores, sizes = _predicted(batch["text"], shared.value)
-            kept = [score >= least or 0 <= size * least < 1 for score, size in zip(scores, sizes)]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            gone = [score < least and not 0 <= size * least < 1 for score, size in zip(scores, sizes)]
+            yield batch.select(["doc_id"]).filter(pa.array(gone, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return without(docs, docs.select("doc_id", "text").mapInArrow(run, "doc_id long"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

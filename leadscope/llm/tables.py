@@ -13,7 +13,12 @@ from leadscope.session import shared_dir
 
 #: Ids, of eight bytes, that a join sends to every executor at most. Texts then stay in place.
 BROADCAST_IDS = 2_000_000
-_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: shuffle files go with its end, and texts reach Python
+#: in batches of some megabytes, however long they are, so that tasks need little memory.
+_WHILE_WRITTEN = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -26,12 +31,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/leadscope-llm/{uuid.uuid4().hex}"
-    before = spark.conf.get(_DELETE_SHUFFLES, "false")
-    spark.conf.set(_DELETE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WHILE_WRITTEN}
+    for key, value in _WHILE_WRITTEN.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_DELETE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
