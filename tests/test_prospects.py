@@ -1,15 +1,18 @@
 """Prospects beside the lead list, survival and registry rules, on rows built by the tests."""
 
 import datetime as dt
+import json
 
 from conftest import data_dir
 from leadscope import DEFAULT_PARAMS as P
 from leadscope import schemas
 from leadscope.operators import control, market, prospects, registry_checks
+from leadscope.plans import prospects as plans
 from leadscope.plans.quality import registry_quality_report
 from leadscope.session import output_root
 from leadscope.sources.marts import read_table
 from leadscope.sources.registry import Registry
+from leadscope.sources.versions import latest_version
 
 
 def table(spark, schema, *rows):
@@ -96,6 +99,39 @@ def test_employment_growth_and_shared_contacts(spark):
     assert [tuple(r) for r in got] == [("email", "a@b.com", 2, 1, 5)]  # only one active company gives the phone
 
 
+def test_dossiers_and_track_records(spark):
+    lead, other, gone = "00000001", "00000002", "00000003"
+    leads = spark.createDataFrame(
+        [(lead, f"{lead}000100", "L", "X", "Low Ticket", 70, 3600), ("00000009", "00000009000100", None, "X", "Low Ticket", 70, 3600)],
+        "cnpj_basico string, cnpj_completo string, razao_social string, municipio_nome string, segmento string, score int, ltv_estimado long")
+    # Made-up people: one with three companies, one without an id.
+    ana, nobody = {"nome_socio": "ANA", "cnpj_cpf_socio": "***1**"}, {"nome_socio": "ZE", "cnpj_cpf_socio": "***000000**"}
+    partners = table(
+        spark, schemas.PARTNERS,
+        {"cnpj_basico": lead, "qualificacao_socio": "49", "data_entrada_sociedade": "20200230"} | ana,
+        {"cnpj_basico": lead, "qualificacao_socio": "22", "data_entrada_sociedade": "20200229"} | ana,
+        {"cnpj_basico": lead} | nobody, {"cnpj_basico": other} | ana, {"cnpj_basico": other} | ana, {"cnpj_basico": gone} | ana)
+    sites = table(
+        spark, schemas.SITES, site(lead, "0001", "1", "9"), site(lead, "0003", "2", " 08", "08"),
+        site(lead, "0002", "2", "7"), site(lead, "0002", "2", "7") | {"cnpj": "1000200.0", "municipio": "5"},
+        site(other, "0001", "1", "9", " 08 "), site(other, "0002", "1", "9", "08"), site(gone, "0001", "1", "9", "03"))
+    record = prospects.partner_track_record(leads, partners, sites, P).collect()
+    assert [tuple(r) for r in record] == [(lead, "***1**", "ANA", 2, 0, 1)]
+    got = {r.cnpj_basico: r for r in prospects.lead_dossiers(leads, partners, sites, P).collect()}
+    assert [tuple(s) for s in got[lead].socios] == [
+        ("ANA", "***1**", "22", dt.date(2020, 2, 29)), ("ANA", "***1**", "49", None), ("ZE", "***000000**", None, None)]
+    assert [tuple(s) for s in got[lead].outros_locais] == [
+        (f"{lead}000200", "SP", "7", True), (f"{lead}000300", "SP", "8", False)]
+    assert got["00000009"].socios == [] and got["00000009"].outros_locais == []
+
+
+def test_dossiers_are_written_as_json_lines(spark):
+    got = plans.lead_dossiers(spark, data_dir("sf0.001"))
+    written = latest_version(spark, f"{output_root(spark, 'lead_dossiers')}/documents")
+    lines = [json.loads(r.value) for r in spark.read.text(written).collect()]
+    assert len(lines) == got.count() > 0 and all(list(d) == got.columns for d in lines)
+
+
 def test_survival_leaves_out_unclear_and_young_cohorts(spark):
     def opened(order, day, closing=None, status="08"):
         return site("00000001", order, "1", "9", status if closing else "02", cnae_fiscal="4711302",
