@@ -3,7 +3,8 @@
 The vocabulary drops white space, so a text's ids are its words' ids in a row.
 Each worker keeps the ids of the words it has met; new words are encoded
 together, with NUL standing for the word end. Words that NUL or special tokens
-could touch go through the tokenizer itself.
+could touch, or that hold characters newer than Python's Unicode tables, go
+through the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _unassigned(word: str) -> bool:
+    """Whether ``word`` holds a character that Python's Unicode tables do not know."""
+    return not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word)
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids."""
 
@@ -65,7 +71,7 @@ class Encoder:
         ).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        odd = {w for w in words if "\0" in w or "<|" in w or "Σ" in w}
+        odd = {w for w in words if "\0" in w or "<|" in w or "Σ" in w or _unassigned(w)}
         self.known.update((w, self._plain(w)) for w in odd)
         words = [w for w in words if w not in odd]
         if not words:
