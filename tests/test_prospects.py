@@ -7,6 +7,7 @@ from conftest import data_dir
 from leadscope import DEFAULT_PARAMS as P
 from leadscope import schemas
 from leadscope.operators import control, market, prospects, registry_checks
+from leadscope.operators.size_class import learned_size_class
 from leadscope.plans import prospects as plans
 from leadscope.plans.quality import registry_quality_report
 from leadscope.session import output_root
@@ -168,3 +169,29 @@ def test_a_row_may_break_two_rules(spark, scratch):
 def test_checks_name_all_tables(spark):
     checks = registry_checks.registry_checks(Registry(spark, data_dir("sf0.001")), P)
     assert [(c.table, len(c.rules)) for c in checks] == [("estabelecimento", 4), ("empresas", 2), ("socios", 1)]
+
+
+def test_size_class_is_learned_from_other_companies(spark):
+    # Made-up companies: of form 2054, most are large; of form 2062, few are.
+    def rows(size_of_first):
+        made = [(f"{n:08d}", "5" if n % 10 < (9 if n % 2 else 1) else "1", "2054" if n % 2 else "2062") for n in range(1000)]
+        made = [(r, size_of_first if r == "00000000" else s, "High Ticket" if s == "5" else "Low Ticket", f, 1000.0) for r, s, f in made]
+        return made + [("99999991", "0", "Low Ticket", "2054", 1000.0), ("99999992", "", "Low Ticket", None, None)]
+
+    schema = "cnpj_basico string, porte_empresa string, segmento string, natureza_juridica string, capital_social double"
+    one, two = (
+        {r.cnpj_basico: r for r in learned_size_class(spark.createDataFrame(rows(s), schema), P).collect()} for s in "15"
+    )
+    assert len(one) == 1002 and one["00000000"].prob_porte_5 == two["00000000"].prob_porte_5
+    unstated = one["99999991"]
+    assert unstated.prob_porte_5 > 0.6 > 0.4 > one["00000002"].prob_porte_5
+    assert abs(unstated.ltv_esperado - 3600 - 44400 * unstated.prob_porte_5) < 1e-6
+    assert 0 < one["99999992"].prob_porte_5 < 1 and one["00000002"].ltv_esperado == 3600
+
+
+def test_learned_size_class_beats_the_overall_share(spark):
+    found = plans.learned_size_class(spark, data_dir("sf0.1")).filter("porte_empresa NOT IN ('0', '')").toPandas()
+    truth = (found.porte_empresa == "5").astype(float)
+    share = truth.mean()
+    assert len(found) >= 10_000 and abs(found.prob_porte_5.mean() - share) < 0.02
+    assert ((found.prob_porte_5 - truth) ** 2).mean() < 0.95 * share * (1 - share)
