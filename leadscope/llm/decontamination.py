@@ -5,6 +5,8 @@ A passage of ``m`` characters that reappears with at most ``k`` edits still shar
 the text less place in the passage) lie within ``k`` of each other. So shared
 q-grams are counted in overlapping bands of diagonals; bands with enough of them
 are aligned, within the band only, and reported if the edits fit the budget.
+Long items are also looked for in overlapping parts, as documents may quote only
+some of them.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from leadscope.llm.tables import documents, stored, without
 
 Q = 8  # a power of two
 #: Shorter passages turn up in clean documents by chance and are not looked for.
-SHORTEST_PASSAGE = 32
+SHORTEST_PASSAGE = 16
+#: Shorter passages must appear verbatim.
+SHORTEST_EDITED = 32
+#: Parts of long items, each half over the next: a quote of 1.5 times as many characters has one whole.
+PART_CHARS = 160
 #: Characters of benchmark text that one pass over the documents looks for.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_500_000
 #: Edits allowed: one character in 20, or a word's worth (8) if that is more, but never
 #: more than one in 12.
 CHARS_PER_EDIT, WORD_EDITS, DENSEST_EDITS = 20, 8, 12
-MATCHES = "doc_id long, item_id long, start long, end long, edits int"
+MATCHES = "doc_id long, item_id long, start long, end long, edits int, item_start long, item_end long"
 
 _U = np.uint64
 _BETWEEN = 0x110000  # no character has this code: it parts texts from each other
@@ -40,6 +46,8 @@ _FOLDED = bytes(32 if 9 <= b < 14 else b + 32 if 65 <= b < 91 else b for b in ra
 
 def edit_budget(length: int) -> int:
     """Edits that a passage of ``length`` characters may have."""
+    if length < SHORTEST_EDITED:
+        return 0
     return min(max(length // CHARS_PER_EDIT, WORD_EDITS), length // DENSEST_EDITS)
 
 
@@ -49,6 +57,15 @@ def folded_codes(text: str) -> np.ndarray:
     return np.frombuffer(folded.encode("utf-32-le"), dtype=np.uint32)
 
 
+def item_parts(length: int) -> list[tuple[int, int]]:
+    """The whole of an item of ``length`` characters and, if it is long, its overlapping parts."""
+    step = PART_CHARS // 2
+    if length < PART_CHARS + step:
+        return [(0, length)]
+    begins = [*range(0, length - PART_CHARS, step), length - PART_CHARS]
+    return [(0, length), *((begin, begin + PART_CHARS) for begin in begins)]
+
+
 def _grams(codes: np.ndarray) -> np.ndarray:
     """Hashes of all q-grams, each step joining two neighbours of half the length."""
     out, length = codes.astype(_U), 1
@@ -62,9 +79,12 @@ class PassageIndex:
     """The q-grams of a block of passages, each with its passages and places."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        kept = [(i, c) for i, t in items if len(c := folded_codes(t)) >= SHORTEST_PASSAGE]
-        self.ids = [i for i, _ in kept]
-        self.codes = [c for _, c in kept]
+        whole = [(i, c) for i, t in items if len(c := folded_codes(t)) >= SHORTEST_PASSAGE]
+        kept = [(i, c, part) for i, c in whole for part in item_parts(len(c))]
+        self.ids = [i for i, _, _ in kept]
+        self.parts = [part for _, _, part in kept]
+        self.whole = [part == (0, len(c)) for _, c, part in kept]
+        self.codes = [c[slice(*part)] for _, c, part in kept]
         lengths = np.array([len(c) for c in self.codes], dtype=np.int64)
         self.budget = np.array([edit_budget(n) for n in lengths], dtype=np.int64)
         self.needed = lengths - Q + 1 - Q * self.budget
@@ -191,18 +211,24 @@ class PassageIndex:
 
 
 def _found(index: PassageIndex, ids: list[int], texts: list[str]) -> set[tuple]:
-    """Matches in a run of texts, looked through as one."""
+    """Matches in a run of texts, looked through as one. Parts count where their item is not found whole."""
     codes = folded_codes("\0".join(texts)).copy()
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     codes[begins[1:-1] - 1] = _BETWEEN
-    found = {}
+    found, whole = {}, set()
     for item, start, end, edits in index.matches(codes):
         row = int(np.searchsorted(begins, (start + end) // 2, side="right")) - 1
         first = int(begins[row])
-        key = (ids[row], index.ids[item], max(start - first, 0))
+        if index.whole[item]:
+            whole.add((ids[row], index.ids[item]))
+        key = (ids[row], index.ids[item], max(start - first, 0), index.whole[item], index.parts[item])
         match = (edits, min(end - first, len(texts[row])))
         found[key] = min(found.get(key, match), match)
-    return {(*key, end, edits) for key, (edits, end) in found.items()}
+    return {
+        (doc_id, item_id, start, end, edits, *part)
+        for (doc_id, item_id, start, is_whole, part), (edits, end) in found.items()
+        if is_whole or (doc_id, item_id) not in whole
+    }
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -210,8 +236,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document, passage and start: ``start`` and ``end`` in code
     points, and the ``edits`` between the two texts after lower-casing A-Z and
-    taking any white space for a space. Null and empty texts have no matches, nor
-    have passages of under ``SHORTEST_PASSAGE`` characters. The benchmark is looked
+    taking any white space for a space. Where a long item is not found whole, its
+    parts are reported; ``item_start`` and ``item_end`` tell what was found of it.
+    Null and empty texts have no matches, nor have items of under
+    ``SHORTEST_PASSAGE`` characters. Repeated rows give their matches once; other
+    columns are ignored; an empty table gives no rows. The benchmark is looked
     for in blocks of about ``BLOCK_CHARS`` characters, each in a pass over the documents.
     """
     spark = docs.sparkSession
@@ -224,7 +253,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = PassageIndex([(r.item_id, r.text) for r in rows])
         if index.ids:
             found = found.unionByName(_scan(docs, index))
-    return found
+    return found.distinct()
 
 
 def _scan(docs: DataFrame, index: PassageIndex) -> DataFrame:
@@ -246,10 +275,10 @@ def _scan(docs: DataFrame, index: PassageIndex) -> DataFrame:
             if texts:
                 rows += _found(shared.value, ids, texts)
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32())
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                    names=["doc_id", "item_id", "start", "end", "edits"],
+                    names=["doc_id", "item_id", "start", "end", "edits", "item_start", "item_end"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(run, MATCHES)
