@@ -18,7 +18,8 @@ _SHAPE = str.maketrans(
     | {c: "x" for c in "abcdefghijklmnopqrstuvwxyz"}
     | {c: "X" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 )
-FEATURES = 4
+_AT = re.compile(r"@|[(\[{<](?:at|AT)[)\]}>]")
+FEATURES = 7
 
 
 def word_shape(word: str, longest_run: int) -> str:
@@ -28,15 +29,28 @@ def word_shape(word: str, longest_run: int) -> str:
 
 
 def shape_features(words: Sequence[str]) -> list[tuple[str, ...]]:
-    """Per word: its fine and coarse shape, and the coarse shapes of its neighbours."""
+    """Per word: its fine and coarse shape, the coarse shapes of its neighbours, and its make-up.
+
+    The make-up is how many digits the word has and if the first is 0, which signs, and whether it has an at
+    sign, written out or not, with a dot behind it.
+    """
     coarse = ["^", *(word_shape(w, 1) for w in words), "$"]
     return [
         (f"fine {word_shape(w, 4)}", f"here {coarse[i + 1]}", f"left {coarse[i]}",
-         f"right {coarse[i + 2]}")
+         f"right {coarse[i + 2]}", *_make_up(w))
         for i, w in enumerate(words)
     ]
 
 
+def _make_up(word: str) -> tuple[str, str, str]:
+    digits = sum("0" <= c <= "9" for c in word)
+    signs = "".join(sorted({c for c in word.rstrip(".,;:!?") if not c.isalnum()}))
+    at = _AT.search(word)
+    place = "none" if at is None else "domain" if at.start() and "." in word[at.end() : -1] else "bare"
+    zero = "from 0 " if word.lstrip("(+").startswith("0") else ""
+    return f"digits {zero}{min(digits, 20)}", f"signs {signs[:8]}", f"at {place}"
+
+
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)

@@ -31,6 +31,10 @@ Her address is [email j_smith(at)example.com] since May
 contact [email mark.o@dept.example.edu] or visit us
 send it to [email sales[at]example.net] today
 mail [email first.last(at)mail.example.org] with questions
+reply to [email team(at)example.com] before noon
+ask [email k.wood(at)sub.example.net] for the key
+mail [email info{at}example.org] or call
+his address [email tom-b[at]lab.example.edu] is new
 the host [ip 10.20.30.40] did not answer
 login from [ip 192.0.2.17] at noon
 blocked [ip 198 . 51 . 100 . 7] again
@@ -47,6 +51,15 @@ call [phone +44 20 7946 0958] in London
 reach us on [phone 212.555.0171] any day
 fax [phone (030) 555-0126] is off
 tel [phone 0171 555 0148] from abroad
+text [phone 07911 555014] for a reply
+Call me on [phone 01632 960158] tonight
+mobile: [phone 07700 555 012] or mail
+office [phone 020 7946 0321] until five
+phone [phone 030-5550126] in Berlin
+dial [phone 555-0142] and wait
+or call [phone 07911 555017]
+home [phone (212) 555-0164]
+call [phone (0171) 5550148] at home
 Licensed under version 2.0 of the terms
 Licensed under CC BY-NC 4.0.
 General Public License, version 3.
@@ -69,6 +82,20 @@ the ratio is 3:2 for 100 trials
 @home and @work are tags
 follow @example for news
 we saw 400 of 12000 birds
+J. Hist. 12 (1987), 200-215, 230-241.
+pages 15-28, 31-44 and 100-119
+between 1990-1995 and 2001-2004
+the lines 120-135, 140-152 are new
+from 10000 to 250000 units a year
+Phys. Rev. 47, 777-780 (1935)
+ISBN 978-0-00-000000-2 is out of print
+invoice 48213 90417 was paid
+parts 77120 41385 and 20916 are in stock
+postcode 10115 Berlin has 30000 people
+in 2019 12500 people came
+grid reference 512300 180400 on the map
+meet us (at) the station at 9
+population 45200 in 2010 and 48100 in 2020
 """.strip().splitlines()
 
 _MARKED = re.compile(r"\[(email|ip|card|phone) (.+?)\](?= |$)")
