@@ -32,6 +32,18 @@ _ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nr])|(?<=\\n))[A-Za-z0
 _NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*(?!----)([A-Za-z0-9+/_-]+)")
 _PADDING = re.compile(r"={0,2}")
 _HEX_ONLY = re.compile(r"[0-9A-Fa-f]+")
+_OPENSSH = b"openssh-key-v1\0"
+#: Fields of public SSH keys, the name of the type included.
+_SSH_FIELDS = {
+    b"ssh-ed25519": 2,
+    b"ssh-rsa": 3,
+    b"ssh-dss": 5,
+    b"ecdsa-sha2-nistp256": 3,
+    b"ecdsa-sha2-nistp384": 3,
+    b"ecdsa-sha2-nistp521": 3,
+    b"sk-ssh-ed25519@openssh.com": 3,
+    b"sk-ecdsa-sha2-nistp256@openssh.com": 4,
+}
 
 
 def base_spans(text: str) -> list[Span]:
@@ -87,15 +99,35 @@ def sequence_size(head: bytes) -> int:
     return 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
 
 
-def ssh_sizes(data: bytes) -> list[int]:
-    """Sizes at which an SSH key at the start of ``data`` may end: after its second field or a later one."""
-    at, sizes = 0, []
-    while at + 4 <= len(data):
-        at += 4 + int.from_bytes(data[at : at + 4], "big")
+def _fields_end(data: bytes, at: int, fields: int) -> int:
+    """Where so many length-prefixed fields from ``at`` on end, or a place past ``data`` if it is too short."""
+    for _ in range(fields):
+        at += 4 + (int.from_bytes(data[at : at + 4], "big") if at + 4 <= len(data) else 0)
         if at > len(data):
             break
-        sizes.append(at)
-    return sizes[1:]
+    return at
+
+
+def ssh_size(data: bytes) -> int:
+    """Size that the SSH key starting with ``data`` gives itself, or 0 if there is none.
+
+    Over the length of ``data``, it is only the least that the key needs to tell more.
+    """
+    if data.startswith(_OPENSSH):
+        # Cipher, key derivation and its options; the number of keys, always 1; a public and a private part.
+        at = _fields_end(data, len(_OPENSSH), 3)
+        if at + 4 > len(data):
+            return at + 4
+        return _fields_end(data, at + 4, 2) if data[at : at + 4] == b"\0\0\0\1" else 0
+    name = data[4 : 4 + int.from_bytes(data[:4], "big")]
+    if not name.startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        return 0
+    if name in _SSH_FIELDS:
+        return _fields_end(data, 0, _SSH_FIELDS[name])
+    at = 0  # of another type, such as a certificate: all fields of the line
+    while at < len(data):
+        at = _fields_end(data, at, 1)
+    return at if at == len(data) else 0
 
 
 def _decoded(run: str) -> bytes:
@@ -146,20 +178,30 @@ def key_at(text: str, begin: int, end: int) -> Span | None:
             return bytes.fromhex(run[: len(run) // 2 * 2])
         return _decoded(run[: len(run) - (len(run) % 4 == 1)])
 
+    def whole(size: int) -> tuple[bytes, int | None]:
+        """What the first ``size`` bytes are decoded from, by lines, and where they end if a line does."""
+        if digits(size) > len(text) - begin:
+            return b"", None
+        run, ends = _lines(text, begin, end, digits(size))
+        return decoded(run), ends.get(digits(size))
+
     head = decoded(text[begin : begin + 40])
-    kind, stop = "ssh", None
     if size := sequence_size(head):
-        if digits(size) <= len(text) - begin:
-            run, ends = _lines(text, begin, end, digits(size))
-            if digits(size) in ends and nested_lengths(decoded(run[: digits(size)])):
-                kind, stop = "der", ends[digits(size)]
-    elif head.startswith(b"openssh-key-v1\0"):
-        stop = max(_lines(text, begin, end, len(text))[1].values())
-    elif head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
-        run, ends = _lines(text, begin, end, len(text))
-        whole = [ends[digits(n)] for n in ssh_sizes(decoded(run)) if digits(n) in ends]
-        stop = whole[-1] if whole else None
-    return None if stop is None else (kind, begin, _PADDING.match(text, stop).end())
+        data, stop = whole(size)
+        kind = "der" if stop and nested_lengths(data[:size]) else None
+    else:
+        data = decoded(text[begin:end])
+        size, stop = ssh_size(data), None
+        while size > len(data):
+            known = len(data)
+            data, _ = whole(size)
+            if len(data) <= known:
+                return None
+            size = ssh_size(data)
+        if size:
+            _, stop = whole(size)
+        kind = "ssh" if stop else None
+    return None if kind is None else (kind, begin, _PADDING.match(text, stop).end())
 
 
 def confirmed_spans(text: str) -> list[Span]:
