@@ -32,9 +32,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _unassigned(word: str) -> bool:
-    """Whether ``word`` holds a character that Python's Unicode tables do not know."""
-    return not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word)
+def _unassigned(words: list[str]) -> set[str]:
+    """The words that hold a character which Python's Unicode tables do not know."""
+    unknown = {c for c in set("".join(words)) if unicodedata.category(c) == "Cn"}
+    return {w for w in words if not unknown.isdisjoint(w)} if unknown else set()
 
 
 class Encoder:
@@ -71,7 +72,7 @@ class Encoder:
         ).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        odd = {w for w in words if "\0" in w or "<|" in w or "Σ" in w or _unassigned(w)}
+        odd = {w for w in words if "\0" in w or "<|" in w or "Σ" in w} | _unassigned(words)
         self.known.update((w, self._plain(w)) for w in odd)
         words = [w for w in words if w not in odd]
         if not words:
