@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,23 +242,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts have no matches, nor have items of under
     ``SHORTEST_PASSAGE`` characters. Repeated rows give their matches once; other
     columns are ignored; an empty table gives no rows. The benchmark is looked
-    for in blocks of about ``BLOCK_CHARS`` characters, each in a pass over the documents.
+    for in blocks of about ``BLOCK_CHARS`` characters, each in a pass over the documents;
+    only one block at a time is on the driver and the executors.
     """
     spark = docs.sparkSession
-    items = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text")
+    items = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
     found = spark.createDataFrame([], MATCHES)
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = PassageIndex([(r.item_id, r.text) for r in rows])
         if index.ids:
-            found = found.unionByName(_scan(docs, index))
+            shared = spark.sparkContext.broadcast(index)
+            found = found.unionByName(stored(_scan(docs, shared)))
+            shared.destroy()
     return found.distinct()
 
 
-def _scan(docs: DataFrame, index: PassageIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _scan(docs: DataFrame, shared: Broadcast[PassageIndex]) -> DataFrame:
+    """Matches of one block's passages in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
