@@ -8,7 +8,9 @@ its label's label (pointer jumping), so long chains collapse in few rounds;
 rounds repeat until no label changes. No pair of roots is ever emitted: a
 partner shared by a million companies is one group key whose minimum is
 combined map-side. The label table is checkpointed every round to keep the
-lineage short.
+lineage short. So is every table of one row per key before it is joined to the
+rows of that key: both sides then arrive by a shuffle of their own, and adaptive
+execution can deal the rows of a huge group or a ubiquitous partner to several tasks.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
     links = partner_links(partners)
     # Only an identity found at two or more roots links anything; the rounds
     # run over those links, and every other root is a group of its own.
-    shared = (
+    shared = cut_lineage(
         links.groupBy(*ident)
         .agg(F.count(F.lit(1)).alias("_roots"))
         .filter(F.col("_roots") >= 2)
@@ -59,7 +61,7 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
         links.select("cnpj_basico").distinct().withColumn("grupo", F.col("cnpj_basico"))
     )
     for round_no in range(1, max_rounds + 1):
-        ident_label = (
+        ident_label = cut_lineage(
             links.join(labels, "cnpj_basico")
             .groupBy(*ident)
             .agg(F.min("grupo").alias("_ilabel"))
@@ -71,8 +73,10 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
         )
         # Tree hooking: every root whose label is L may take the smallest
         # candidate found by any root labelled L, so whole trees move at once.
-        with_cand = labels.join(candidate, "cnpj_basico", "left")
-        tree = with_cand.groupBy("grupo").agg(F.min("_cand").alias("_tree"))
+        with_cand = labels.join(candidate, "cnpj_basico", "left").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        tree = cut_lineage(with_cand.groupBy("grupo").agg(F.min("_cand").alias("_tree")))
         stepped = (
             with_cand.join(tree, "grupo", "left")
             .select(
@@ -95,6 +99,7 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
             )
         )
         stepped.unpersist()
+        with_cand.unpersist()
         moved = updated.filter(F.col("_moved")).limit(1).count()
         log.info("partner groups: round %d, labels still moving: %s", round_no, bool(moved))
         labels = updated.drop("_moved")
@@ -108,5 +113,5 @@ def partner_company_groups(partners: DataFrame, max_rounds: int = 200) -> DataFr
     labels = roots.join(labels, "cnpj_basico", "left").select(
         "cnpj_basico", F.coalesce(F.col("grupo"), F.col("cnpj_basico")).alias("grupo")
     )
-    sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho_grupo"))
+    sizes = cut_lineage(labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho_grupo")))
     return labels.join(sizes, "grupo").select("cnpj_basico", "grupo", "tamanho_grupo")
