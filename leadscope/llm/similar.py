@@ -2,9 +2,9 @@
 
 Two sets with a Jaccard similarity of at least the threshold differ in at most
 ``k`` shingles, ``k`` following from their sizes. Sets are compared within bands of near-equal
-sizes. A band cuts the domain of shingle hashes into more than ``k`` parts and a
-set has one signature for each part that may be left once the differing ones are
-taken away, so two similar sets always share a signature.
+sizes. A band cuts the domain of shingle hashes into more than ``k`` parts and the
+``k + 1`` parts of a set that hold most shingles are its signatures, so two similar
+sets always share one, and unlike sets that quote the same passage seldom do.
 
 Sharing a signature only makes texts candidates. Candidates that hang together form
 a family. Its pairs are first compared on parity sketches of half a byte a shingle,
@@ -18,8 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import combinations
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +34,8 @@ BLOCK_SHINGLES = 300_000
 #: Texts, and shingles of all texts, that one block of sketches holds at most.
 BLOCK_SKETCHES = 2048
 BLOCK_SKETCHED_SHINGLES = 20_000_000
-#: Signatures for each possible difference when a large family is signed again.
-REFINED_EFFORT = 2
+#: Parts of a band beyond those that may differ, so that thin parts can be left out.
+SPARE_PERCENT = 15
 _COLUMNS_AT_ONCE = 1 << 16
 _SIGNATURES_AT_ONCE = 1 << 19
 _U = np.uint64
@@ -48,7 +46,7 @@ def size_bands(percent: int) -> np.ndarray:
     """Largest set size of each band; similar sets lie in one band or in neighbours."""
     ends, size = [], 1
     while size < 1 << 40:
-        ends.append(size * 100 // percent)
+        ends.append(size * 10_000 // percent**2)
         size = ends[-1] + 1
     return np.array(ends)
 
@@ -59,54 +57,34 @@ def set_id(shingles: np.ndarray) -> np.ndarray:
     return mix64(np.array([total])).view(np.int64)
 
 
-@lru_cache(maxsize=None)
-def subset_plan(differing: int, effort: int) -> tuple[int, np.ndarray]:
-    """How to sign sets that differ in at most ``differing`` shingles.
+def signatures(shingles: np.ndarray, percent: int, draw: int = 1) -> np.ndarray:
+    """Signatures of a set for its own size band and, if similar sets reach there, the next.
 
-    The domain is cut into groups of parts, and every choice of ``keep`` parts of a
-    group is a signature. Spread over all groups, the differences leave one group
-    with so few that some choice is free of them. Of the plans with
-    about ``effort`` signatures for each difference, the one whose signatures take
-    in most of the set is chosen. Returns the number of groups and the choices.
+    The domain of hashes is cut into more parts than similar sets of the band can differ
+    in. Such sets have at least ``shared`` parts in common, so each may leave out its
+    ``shared - 1`` parts of the fewest shingles, which unlike texts share most often: a
+    common part weighs the same in both, so the heaviest one stays in both. Each
+    ``draw`` cuts the domain in another way.
     """
-    most = effort * (differing + 1) + 40 * (effort - 1)
-    plans = []
-    for missed in range(5):
-        groups = -(-(differing + 1) // (missed + 1))
-        for keep in range(1, 7) if missed else (1,):
-            if groups * comb(keep + missed, keep) <= most:
-                plans.append((keep / (groups * (keep + missed)), -missed, groups, keep))
-    _, missed, groups, keep = max(plans)
-    return groups, np.array(list(combinations(range(keep - missed), keep)))
-
-
-def signatures(shingles: np.ndarray, percent: int, effort: int = 1) -> np.ndarray:
-    """Signatures of a set for its own size band and the next larger one.
-
-    A plan gets some spare groups. Similar sets then share a choice in at least one
-    group more than there are spares, so a set may leave out its empty choices, which
-    unlike texts would share, if they lie in no more groups than there are spares.
-    """
-    spread = mix64(shingles)
-    own = int(np.searchsorted(size_bands(percent), len(shingles)))
+    spread = mix64(shingles + _U(draw))
+    ends = size_bands(percent)
+    own = int(np.searchsorted(ends, len(shingles)))
+    largest = len(shingles) * 100 // percent
     out = []
-    for band in (own, own + 1):
-        differing = 2 * int(size_bands(percent)[band]) * (100 - percent) // (100 + percent)
-        groups, choices = subset_plan(differing, effort)
-        spare = groups // 8 + (differing > 0)
-        groups += spare
-        parts = groups * (int(choices.max()) + 1)
+    for band in (own, own + 1) if largest > ends[own] else (own,):
+        end = int(ends[band])
+        parts = 2 * end * (100 - percent) // (100 + percent) + 1
+        parts += -(-parts * SPARE_PERCENT // 100) if parts > 1 else 0
         part = ((spread >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        held, first = np.unique(part[order], return_index=True)
+        size = np.bincount(part, minlength=parts)
+        held = np.flatnonzero(size)
         content = np.zeros(parts, _U)
-        content[held] = np.add.reduceat(spread[order], first)
-        chosen = content.reshape(groups, -1)[:, choices].sum(axis=2)
-        hollow = int((chosen == 0).any(axis=1).sum())
-        chosen = chosen.ravel()
-        name = np.arange(len(chosen)).astype(_U) + (_U(band) << _U(40))
-        signed = mix64(chosen + mix64(name))
-        out.append(signed[chosen != 0] if hollow <= spare else signed)
+        content[held] = np.add.reduceat(spread[np.argsort(part)], (np.cumsum(size) - size)[held])
+        name = np.arange(parts).astype(_U) + (_U(band) << _U(40))
+        signed = mix64(content + mix64(name))
+        weight = (size.astype(_U) << _U(32)) + (signed >> _U(32))
+        shared = parts - (len(shingles) + min(largest, end)) * (100 - percent) // (100 + percent)
+        out.append(signed[weight >= np.partition(weight, shared - 1)[shared - 1]])
     return np.concatenate(out)
 
 
@@ -161,7 +139,7 @@ def _signed_rows(signed: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def candidate_links(
-    docs: DataFrame, width: int, percent: int, effort: int = 1
+    docs: DataFrame, width: int, percent: int, draw: int = 1
 ) -> DataFrame:
     """Links ``(a, b)`` between set ids that connect all sets sharing a signature.
 
@@ -177,7 +155,7 @@ def candidate_links(
             for shingles in shingle_sets(batch["text"], width):
                 own = int(set_id(shingles)[0])
                 if len(shingles) and own not in seen:
-                    seen[own] = signatures(shingles, percent, effort)
+                    seen[own] = signatures(shingles, percent, draw)
                     held += len(seen[own])
                 if held >= _SIGNATURES_AT_ONCE:
                     yield _signed_rows(seen)
@@ -370,19 +348,19 @@ def compare_texts(families: DataFrame, docs: DataFrame, width: int, percent: int
 def find_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``set_id``, ``first_id``, ``size`` and ``family`` of every set that shares a signature.
 
-    Short signatures also chain texts that merely quote the same passages. Families
-    of more than a block are therefore signed again, with more and longer signatures;
-    similar texts stay together under these as well.
+    Signatures also chain a few texts that merely quote the same passages. Families
+    of more than a block are therefore signed again, by another draw, under which such
+    texts seldom meet again; similar texts stay together under every draw.
     """
 
-    def families_of(texts: DataFrame, effort: int) -> DataFrame:
-        found = connected_components(candidate_links(texts, width, percent, effort))
+    def families_of(texts: DataFrame, draw: int) -> DataFrame:
+        found = connected_components(candidate_links(texts, width, percent, draw))
         return stored(
             found.join(sets, found["node"] == sets["set_id"])
             .select("set_id", "first_id", "size", F.col("root").alias("family"))
         )
 
-    families = families_of(docs, effort=1)
+    families = families_of(docs, draw=1)
     large = stored(
         families.groupBy("family").agg(F.count(F.lit(1)).alias("texts"))
         .filter(F.col("texts") > BLOCK_TEXTS).select("family")
@@ -392,7 +370,7 @@ def find_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     again = families.join(large, "family", "left_semi").select("first_id")
     texts = among(docs, again)
     return families.join(large, "family", "left_anti").select("set_id", "first_id", "size", "family") \
-        .unionByName(families_of(texts, effort=REFINED_EFFORT))
+        .unionByName(families_of(texts, draw=2))
 
 
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
